@@ -1,0 +1,20 @@
+"""Broadcasting only what is proven small.
+
+``bounded_broadcast`` counts a side first and hints a broadcast only when the
+count is within a bound; otherwise the side is left to a shuffle join (and to
+adaptive execution, which may still broadcast it from runtime statistics).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
