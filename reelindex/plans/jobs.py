@@ -29,7 +29,7 @@ from .sync import Targets, full_load, load_cursors, month_bounds, next_cursors,
 FUZZY_TEXT = "camp"
 ALL_FIELDS_TEXT = "N//A"
 GENRE_NAME = "Sci-Fi"
-DOCUMENTS_TEXT = "the river of lights"
+DOCUMENTS_TEXT = "orantion nicht"
 
 
 # --------------------------------------------------------------------------
