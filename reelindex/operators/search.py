@@ -11,6 +11,10 @@ to its budget of characters): two strings within k such edits always share a
 variant, so nothing is missed, and no pair of query and vocabulary terms is
 enumerated. The exact distance is computed only for candidates.
 
+Query-side tables (terms, expansions) are joined without hints: adaptive
+execution measures them at runtime and broadcasts them when they are small,
+and falls back to a shuffle join when a replayed log makes them large.
+
 Ranking is BM25 per field (k1 = 1.2, b = 0.75) with a fuzzy term weighted
 by ``1 - edits / min(len(query term), len(term))``; a document's score is its
 best field. Top-k per query uses a window limit that Spark applies map-side.
@@ -25,7 +29,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import osa_distance_udf
 from .analysis import analyzed_terms
-from .broadcast import bounded_broadcast
 
 MAX_EXPANSIONS = 50
 K1 = 1.2
@@ -141,8 +144,7 @@ def fuzzy_matches(qterms: DataFrame, expansions: DataFrame, field_terms: DataFra
                   key: str = "id") -> DataFrame:
     """``qid, key, best_edits``: documents holding an expansion of a query term."""
     per_query = qterms.select("qid", "qterm").distinct().join(expansions, "qterm")
-    hits = field_terms.select(key, "field", "term").join(
-        bounded_broadcast(per_query, 2_000_000), ["field", "term"])
+    hits = field_terms.select(key, "field", "term").join(per_query, ["field", "term"])
     return hits.groupBy("qid", key).agg(F.min("edits").cast("int").alias("best_edits"))
 
 
@@ -158,8 +160,7 @@ def bm25_scores(qterms: DataFrame, expansions: DataFrame, field_terms: DataFrame
     multiplicity = qterms.groupBy("qid", "qterm").agg(F.count(F.lit(1)).alias("mult"))
     wanted = multiplicity.join(expansions, "qterm")
     held = field_terms.select(key, "field", "term", "tf").join(
-        bounded_broadcast(wanted.select("field", "term").distinct(), 2_000_000),
-        ["field", "term"], "left_semi")
+        wanted.select("field", "term").distinct(), ["field", "term"], "left_semi")
     n_docs = held.groupBy("field", "term").agg(F.count(F.lit(1)).alias("n_holding"))
     weight = (1 - F.col("edits") / F.least(F.char_length("qterm"), F.char_length("term"))) \
         if weighted else F.lit(1.0)
@@ -167,7 +168,7 @@ def bm25_scores(qterms: DataFrame, expansions: DataFrame, field_terms: DataFrame
     norm = F.col("tf") * (K1 + 1) / (
         F.col("tf") + K1 * (1 - B + B * F.col("length") / F.col("avgdl")))
     contrib = (
-        held.join(bounded_broadcast(wanted, 2_000_000), ["field", "term"])
+        held.join(wanted, ["field", "term"])
         .join(n_docs, ["field", "term"])
         .join(F.broadcast(stats), "field")
         .join(lengths.select(key, "field", "length"), [key, "field"])
@@ -196,7 +197,7 @@ def all_fields_matches(queries: DataFrame, qterms: DataFrame, docs: DataFrame,
     text equal to the id or the title, or a decimal text equal to the rating."""
     q = qterms.select("qid", "qterm").distinct()
     term_hits = field_terms.select(key, "term").distinct().join(
-        bounded_broadcast(q.withColumnRenamed("qterm", "term"), 2_000_000), "term"
+        q.withColumnRenamed("qterm", "term"), "term"
     ).groupBy("qid", key).agg(F.countDistinct("term").cast("int").alias("matched_terms"))
     texts = queries.select("qid", "text").where(F.col("text").isNotNull())
     by_id = docs.select(key).join(texts.withColumnRenamed("text", key), key).select("qid", key)
@@ -221,7 +222,7 @@ def nested_matches(clauses: DataFrame, terms: DataFrame, field: str = "actors.na
                     .where(F.col("term").isNotNull()).distinct())
     n_clauses = clauses.groupBy("qid").agg(F.countDistinct("clause").alias("_need"))
     element_terms = terms.where(F.col("field") == field).select(key, "element", "term").distinct()
-    met = (element_terms.join(bounded_broadcast(clause_terms, 2_000_000), "term")
+    met = (element_terms.join(clause_terms, "term")
            .groupBy("qid", key, "element").agg(F.countDistinct("clause").alias("_met"))
            .join(n_clauses, "qid")
            .where(F.col("_met") == F.col("_need")))

@@ -52,9 +52,15 @@ class DocumentTarget:
         self.buckets = buckets
         self.order = list(order)
         self.group_rows = group_rows
+        self._state = None
 
     # -- versions -------------------------------------------------------
     def _manifest(self) -> tuple[int, list]:
+        if self._state is None:
+            self._state = self._read_manifest()
+        return self._state
+
+    def _read_manifest(self) -> tuple[int, list]:
         try:
             log = self.spark.read.schema(
                 T.StructType(MANIFEST.fields + [T.StructField("version", T.IntegerType())])
@@ -83,6 +89,8 @@ class DocumentTarget:
         df = self.spark.createDataFrame(rows, MANIFEST).withColumn("version", F.lit(version))
         df.coalesce(1).write.mode("append").partitionBy("version").parquet(
             _join(self.root, "manifest"))
+        self._state = (version, [
+            {"bucket": b, "path": p, "rows": n} for b, p, n in rows if p is not None])
 
     def read(self) -> DataFrame:
         """The current rows (empty with the declared schema when nothing is stored)."""
@@ -109,9 +117,13 @@ class DocumentTarget:
         staged = conform_frame(updates, self.schema, refuse_undeclared=refuse_undeclared)
         staged = staged.withColumn("_bucket", self.bucket_of(F.col(self.key)))
         staged = staged.checkpoint(eager=True)
-        touched = [r["_bucket"] for r in staged.select("_bucket").distinct().collect()]
+        per_bucket = (staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")) if self.group_rows
+                      else staged.groupBy("_bucket").agg(F.countDistinct(self.key).alias("n")))
+        per_bucket = per_bucket.collect()
+        touched = [r["_bucket"] for r in per_bucket]
         if not touched:
             return 0
+        written = sum(r["n"] for r in per_bucket)
         version, entries = self._manifest()
         by_bucket = {e["bucket"]: e for e in entries}
         old_paths = [by_bucket[b]["path"] for b in touched if b in by_bucket]
@@ -127,12 +139,10 @@ class DocumentTarget:
         (merged.repartition(F.col("_bucket"))
          .sortWithinPartitions("_bucket", self.key)
          .write.mode("errorifexists").partitionBy("_bucket").parquet(out))
-        counts = {r["_bucket"]: r["n"] for r in
-                  self.spark.read.parquet(out).groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
-        new_entries = [(b, e["path"], e["rows"]) for b, e in by_bucket.items() if b not in counts]
-        new_entries += [(b, _join(out, f"_bucket={b}"), n) for b, n in counts.items()]
+        new_entries = [(b, e["path"], e["rows"]) for b, e in by_bucket.items() if b not in touched]
+        new_entries += [(b, _join(out, f"_bucket={b}"), -1) for b in touched]
         self._publish(new_version, new_entries)
-        return staged.count() if self.group_rows else staged.select(self.key).distinct().count()
+        return written
 
     def _merge(self, old: DataFrame, updates: DataFrame) -> DataFrame:
         cols = self.schema.fieldNames() + ["_bucket"]
