@@ -411,3 +411,11 @@ def bulk_requests_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     stream = RequestsStream(spark, new_run_dir(spark, "requests-stream"))
     run_to_end(stream.start(c.path("index_requests")))
     return stream.read("movies")
+
+
+def incremental_vs_full_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents whose incrementally maintained version differs from a rebuild:
+    ``index_name, id, status`` (missing, extra or stale), to plan repairs."""
+    from .repair import incremental_vs_full
+    catalog = open_catalog(spark, source_dir)
+    return incremental_vs_full(catalog, Targets.fresh(spark, "repair-check"))
