@@ -75,7 +75,12 @@ class DocumentTarget:
         rows = log.where(F.col("version") == latest).select("bucket", "path", "rows").collect()
         return latest, [r for r in rows if r["path"] is not None]
 
+    def refresh(self) -> None:
+        """Forget the cached manifest; the next access reads the newest one."""
+        self._state = None
+
     def exists(self) -> bool:
+        self.refresh()
         return self._manifest()[0] >= 0
 
     def create_if_absent(self) -> None:
@@ -94,6 +99,7 @@ class DocumentTarget:
 
     def read(self) -> DataFrame:
         """The current rows (empty with the declared schema when nothing is stored)."""
+        self.refresh()
         _, entries = self._manifest()
         paths = [e["path"] for e in entries]
         if not paths:
@@ -114,6 +120,7 @@ class DocumentTarget:
         are refused) and materialised, so the update plan runs once.
         """
         self.create_if_absent()
+        self.refresh()
         staged = conform_frame(updates, self.schema, refuse_undeclared=refuse_undeclared)
         staged = staged.withColumn("_bucket", self.bucket_of(F.col(self.key)))
         staged = staged.checkpoint(eager=True)
