@@ -143,6 +143,11 @@ def movie_delta(films: DataFrame, credits: DataFrame, people: DataFrame,
         synced, links, changed_since(genres, bounds.genre, bounds.genre_upper)
     ).select(F.col("film_id").alias("id"), F.lit(False).alias("direct"),
              F.lit(False).alias("by_person"), F.lit(True).alias("by_genre"))
+    return union_film_feeds(by_person, by_genre, direct)
+
+
+def union_film_feeds(by_person: DataFrame, by_genre: DataFrame, direct: DataFrame) -> DataFrame:
+    """Concatenate the three film feeds and keep each film once, with its flags."""
     return (
         direct.unionByName(by_person).unionByName(by_genre)
         .groupBy("id")

@@ -26,6 +26,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.text import osa_distance_udf
 from .analysis import analyzed_terms
@@ -243,13 +244,36 @@ def term_lookup(docs: DataFrame, value: str, field: str = "id") -> DataFrame:
     return docs.where(F.col(field) == F.lit(value))
 
 
+def raw_field(docs: DataFrame, field: str, value: str | None = None) -> DataFrame:
+    """The unanalysed twin of a text field: exact match on ``value`` when given,
+    otherwise every document ordered by the raw field (code points, nulls last)."""
+    if value is not None:
+        return docs.where(F.col(field) == F.lit(value))
+    return docs.orderBy(F.col(field).asc_nulls_last(), F.col("id"))
+
+
+def terms_facet(docs: DataFrame, path: str, size: int = 100, name: str = "name") -> DataFrame:
+    """``rank, <name>, count``: documents per value of a (nested) keyword field,
+    the ``size`` most frequent, ties by value. ``path`` is ``array.field`` or a
+    plain array or scalar column. Counting is a partial aggregation, so a value
+    held by a third of all documents costs no more than any other."""
+    if "." in path:
+        outer, inner = path.split(".", 1)
+        values = F.transform(outer, lambda g: g[inner])
+    elif isinstance(docs.schema[path].dataType, T.ArrayType):
+        values = F.col(path)
+    else:
+        values = F.array(F.col(path))
+    per_doc = docs.select(F.explode(F.array_distinct(values)).alias(name))
+    counts = per_doc.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("count"))
+    top = counts.orderBy(F.desc("count"), F.asc(name)).limit(size)
+    w = Window.orderBy(F.desc("count"), F.asc(name))
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), name, "count")
+
+
 def genre_facet(docs: DataFrame, size: int = 100) -> DataFrame:
     """``rank, name, count``: documents per genre name, the ``size`` most frequent."""
-    names = docs.select(F.explode(F.array_distinct(F.transform("genre", lambda g: g["name"]))).alias("name"))
-    counts = names.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("count"))
-    top = counts.orderBy(F.desc("count"), F.asc("name")).limit(size)
-    w = Window.orderBy(F.desc("count"), F.asc("name"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "name", "count")
+    return terms_facet(docs, "genre.name", size)
 
 
 def facet_of_matches(matches: DataFrame, docs: DataFrame, size: int = 100,

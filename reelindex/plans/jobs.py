@@ -265,15 +265,17 @@ def duplicate_links_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def _conform(spark, source_dir, index):
-    c = open_catalog(spark, source_dir)
+    from ..operators.conform import conform_requests, distinct_requests
     from ..session import new_run_dir
-    classified = classify_requests(c.table("index_requests"))
+    c = open_catalog(spark, source_dir)
+    requests = distinct_requests(c.table("index_requests")).where(F.col("index_name") == index)
+    conformed = conform_requests(requests, index).checkpoint(eager=True)
     root = new_run_dir(spark, f"strict-{index}")
     quarantine = DocumentTarget(spark, f"{root}/quarantine", R.QUARANTINE_SCHEMA, key="request_id")
-    quarantine.upsert(classified["rejected"].where(F.col("index_name") == index))
-    docs = latest_accepted(classified[index], index)
+    quarantine.upsert(conformed.where(F.col("reason").isNotNull()).select(
+        "request_id", "index_name", "doc_id", "body", "reason"))
     target = DocumentTarget(spark, f"{root}/{index}", R.keyed_schema(index), key="doc_id")
-    target.upsert(docs)
+    target.upsert(latest_accepted(conformed, index))
     return target.read()
 
 
