@@ -89,7 +89,7 @@ TABLES = {
     "documents": DOCUMENTS,
 }
 
-# A reference to another document: {id, name}, id first.
+# A link to another document: {id, name}, id first.
 REF = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),

@@ -32,11 +32,11 @@ RUSSIAN = {
 }
 
 
-def test_porter_reference_words():
+def test_porter_published_examples():
     assert {w: porter_stem(w) for w in PORTER} == PORTER
 
 
-def test_russian_reference_words():
+def test_russian_published_examples():
     assert {w: russian_stem(w) for w in RUSSIAN} == RUSSIAN
 
 
