@@ -3,7 +3,7 @@
 Lines are compared as sets of character shingles. Bands of minimum hashes
 gather lines that are probably alike, their exact Jaccard similarity decides,
 and union-find joins similar lines into components, of which the first line in
-order of ``doc_id`` and line number stays.
+order of ``doc_id`` and line number stays. Lines go by a 64-bit hash.
 
 Defined cases: blank lines always stay; a null text has no lines; rows with
 equal id and text count once and share their decisions; a line shorter than a
@@ -13,7 +13,7 @@ basic plane count as two.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import bind, components, staged
@@ -24,69 +24,70 @@ ROWS = 5
 
 
 def shingles(line: Column, size: int = SHINGLE) -> Column:
-    """The sorted distinct hashes of all runs of ``size`` characters."""
+    """The distinct hashes of all runs of ``size`` characters."""
     def hashes(code: Column) -> Column:
-        last = F.greatest(F.floor(F.octet_length(code) / 2).cast("int") - size, F.lit(0))
-        return F.sort_array(F.array_distinct(F.transform(
-            F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(code, i * 2 + 1, F.lit(2 * size))))))
+        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(code) + 1 - 2 * size, F.lit(1)), F.lit(2))
+        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.substring(code, i, F.lit(2 * size)))))
 
     return bind(F.encode(line, "UTF-16BE"), hashes)
 
 
-def band_keys(hashes: Column, bands: int = BANDS, rows: int = ROWS) -> Column:
-    """One key a band: the ``rows`` hashes that follow the band's fixed point on the ring of all hashes.
+def with_band_keys(lines: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """``lines`` with ``keys``, one for each band of the MinHash signature of ``line``.
 
-    The hash that follows a point is the minimum of the set under the
-    permutation that starts there, so two lines share a key with a chance of
-    about their similarity to the power of ``rows``.
+    A band's key stands for the ``rows`` hashes that follow the band's fixed
+    point on the ring of all hashes. The hash after a point is the minimum of
+    the set under the permutation that starts there, so two lines share a key
+    with a chance of about their similarity to the power of ``rows``.
     """
     points = [(2 * i + 1) * (1 << 63) // bands - (1 << 63) for i in range(bands)]
-    marks = F.array(*[F.lit(p) for p in points])
 
-    def keys(ring: Column) -> Column:
-        return F.array(*[F.xxhash64(F.slice(F.array_except(F.slice(
-            ring, (F.array_position(ring, p) + 1).cast("int"), rows + bands), marks), 1, rows)) for p in points])
+    def key(number: int) -> Column:
+        after = F.slice("_ring", F.array_position("_ring", points[number]).cast("int") + 1, rows + bands)
+        return F.xxhash64(F.lit(number), F.slice(F.filter(after, lambda h: ~h.isin(points)), 1, rows))
 
-    return bind(F.sort_array(F.concat(hashes, marks)),
-                lambda ring: bind(F.concat(ring, F.slice(ring, 1, rows + bands)), keys))
+    # The ring is a column of its own, so that it is computed once and searched by generated code.
+    ring = F.sort_array(F.concat(shingles(F.col("line")), F.array(*[F.lit(p) for p in points])))
+    return (lines.withColumn("_ring", ring)
+            .withColumn("_ring", F.concat("_ring", F.slice("_ring", 1, rows + bands)))
+            .withColumn("keys", F.array(*[key(i) for i in range(bands)])).drop("_ring"))
 
 
-def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose sets (``id, shingles``) reach the Jaccard ``similarity``."""
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+def similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (``a, b``) of ``lines`` (``id, line``) whose shingles reach the Jaccard ``similarity``."""
+    both = pairs.join(lines.select(F.col("id").alias("a"), F.col("line").alias("x")), "a").join(
+        lines.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
+    sets = both.select("a", "b", shingles(F.col("x")).alias("x"), shingles(F.col("y")).alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    return sets.withColumn("shared", shared).where(
+        F.col("shared") >= similarity * (F.size("x") + F.size("y") - F.col("shared"))).select("a", "b")
 
 
 def line_components(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``node, component`` of the lines (unique ``id``, ``line``, ``copies``) that have a similar one.
+    """``node, component`` of the lines (``id, line, copies, keys``) that have a similar one.
 
     In each band the line with most copies is compared with all others, which
-    joins the variants of one line without pairing them with each other. Only
-    lines of a band that are still in different components are then paired.
+    joins the variants of one line without pairing them with each other. Lines
+    beside each other in a band that are still in different components are
+    compared next. So the comparisons grow with the number of lines only, and
+    the bands, which each gather other neighbours, make up for pairs left out.
     """
-    signed = staged(lines.select("id", "copies", band_keys(shingles(F.col("line"))).alias("bands")), "bands")
-    members = signed.select("id", "copies", F.posexplode("bands").alias("band", "key"))
-    crowded = members.groupBy("band", "key").agg(
-        F.max(F.struct("copies", "id")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = staged(members.join(crowded, ["band", "key"]).select(
-        "band", "key", "id", F.col("hub.id").alias("hub")), "members")
-    sets = staged(lines.join(members.select("id").distinct(), "id").select(
-        "id", shingles(F.col("line")).alias("shingles")), "shingles")
+    band = Window.partitionBy("key")
+    best = band.orderBy(F.desc("copies"), "id")
+    members = staged(
+        lines.select("id", "copies", F.explode("keys").alias("key"))
+        .withColumn("hub", F.first("id").over(best)).withColumn("n", F.count("*").over(band))
+        .where("n > 1").select("key", "id", "hub"), "members")
+    texts = staged(lines.join(members.select("id").distinct(), "id", "left_semi").select("id", "line"), "candidates")
 
     hubs = members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = staged(similar(hubs, sets, similarity), "similar")
-    first = components(links)
-    grouped = members.join(first, F.col("id") == F.col("node"), "left").select(
-        "band", "key", "id", "hub", F.coalesce("component", "id").alias("part"))
-    apart = grouped.groupBy("band", "key").agg(
-        F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
-    grouped = staged(grouped.join(apart.select("band", "key"), ["band", "key"]), "apart")
-    other = grouped.select("band", "key", F.col("id").alias("b"), F.col("part").alias("part_b"), "hub")
-    rest = grouped.drop("hub").withColumnRenamed("id", "a").join(other, ["band", "key"]).where(
-        "part < part_b and a <> hub and b <> hub").select("a", "b").distinct()
-    return components(links.unionByName(similar(rest, sets, similarity)))
+    links = staged(similar(hubs, texts, similarity), "similar")
+    grouped = members.join(components(links), F.col("id") == F.col("node"), "left").select(
+        "key", "id", "hub", F.coalesce("component", "id").alias("part"))
+    beside = band.orderBy("id")
+    rest = (grouped.withColumn("b", F.lag("id").over(beside)).withColumn("part_b", F.lag("part").over(beside))
+            .where("part <> part_b and id <> hub and b <> hub").select(F.col("id").alias("a"), "b").distinct())
+    return components(links.unionByName(similar(rest, texts, similarity)))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -98,10 +99,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     each = docs.where("text is not null").select(
         F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"),
         F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(r"line rlike '[^ \\x09-\\x0D]'")
-    each = each.withColumn("id", F.unhex(F.md5("line")))
+    each = each.withColumn("id", F.xxhash64("line"))
     place = F.struct("doc.doc_id", "line_no", "doc.text_hash")
-    lines = staged(each.groupBy("id").agg(
-        F.min("line").alias("line"), F.min(place).alias("first"), F.count("*").alias("copies")), "lines")
+    lines = staged(with_band_keys(each.groupBy("id", "line").agg(
+        F.min(place).alias("first"), F.count("*").alias("copies"))), "lines")
     alike = line_components(lines, similarity)
     parts = lines.select("id", "first", "copies").join(alike, F.col("id") == F.col("node"), "left")
     kept = parts.where("component is not null").groupBy("component").agg(F.min("first").alias("kept"))
