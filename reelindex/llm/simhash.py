@@ -69,7 +69,7 @@ def trie_links(values: list[int], budget: int, bits: int = 64) -> list[tuple[int
     while pairs:
         a, a_end, b, b_end, bit, errors = pairs.pop()
         if a_end - a == 1 and b_end - b == 1:
-            if a != b and errors + ((values[a] ^ values[b]) & ((2 << bit) - 1)).bit_count() <= budget:
+            if a != b and errors + ((values[a] ^ values[b]) & ((1 << (bit + 1)) - 1)).bit_count() <= budget:
                 x, y = root(a), root(b)
                 if x != y:
                     parent[max(x, y)] = min(x, y)

@@ -39,6 +39,11 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_trie_links_reach_the_last_bit():
+    assert simhash.trie_links([4, 5], 1) == [(4, 5)]
+    assert len(simhash.trie_links([0, 1, 2, 3, 2**63, 2**63 + 1], 2)) == 5
+
+
 def test_trie_links_connect_what_all_pairs_connect():
     rng = random.Random(1)
     base = [rng.getrandbits(64) for _ in range(30)]
