@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from .porter import porter_stem
 from .snowball_russian import russian_stem
 
-TOKEN_PATTERN = r"[\p{L}\p{N}_]+(?:['’.][\p{L}\p{N}_]+)*"
+# Possessive repeats are matched in a loop, so a run of any length fits the stack.
+TOKEN_PATTERN = r"[\p{L}\p{N}_]++(?:['’.][\p{L}\p{N}_]++)*+"
 
 # A possessive: apostrophe (U+0027, U+2019 or U+FF07) and "s" at the end.
 POSSESSIVE_PATTERN = "['’＇]s$"

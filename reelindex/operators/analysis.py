@@ -177,28 +177,21 @@ def single_field_terms(docs: DataFrame, key: str, text_col: str) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before CPU-heavy per-row work.
-
-    Only when the input has fewer partitions than the session's default
-    parallelism (a small table stored as one large row group): a large scan
-    already has enough splits and is left alone.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def corpus_term_table(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
+def corpus_term_table(docs: DataFrame, key: str = "doc_id", text_col: str = "text",
+                      partitions: int | None = None) -> DataFrame:
     """``key, term, tf, length`` of a prose corpus analysed as one field.
 
     ``length`` (the document's term count) is taken from the analysed array
     before it is exploded, so one aggregation gives both statistics.
+    ``partitions`` deals the rows out anew before the analysis, for a table
+    stored in fewer splits than there are cores.
     """
     # explode_outer: a plain explode lets the optimizer add a size filter that
     # would evaluate the analysis a second time.
-    analysed = spread(docs.select(key, text_col)).select(
+    rows = docs.select(key, text_col)
+    if partitions:
+        rows = rows.repartition(partitions)
+    analysed = rows.select(
         key, analyzed_terms(F.col(text_col)).alias("terms"))
     return (
         analysed.select(key, F.size("terms").cast("long").alias("length"),

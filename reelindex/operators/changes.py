@@ -116,11 +116,11 @@ class Bounds:
     genre_upper: str | None = None
 
     @classmethod
-    def from_cursors(cls, cursors: Mapping[str, str | None], upper: str | None = None) -> "Bounds":
-        return cls(cursors.get("movies_index_modified_filmwork"),
-                   cursors.get("movies_index_modified_person"),
-                   cursors.get("movies_index_modified_genre"),
-                   upper, upper, upper)
+    def from_cursors(cls, cursors: Mapping[str, str | None],
+                     upper: Mapping[str, str | None] | None = None) -> "Bounds":
+        """``upper`` has the cursors as they stand after the sync."""
+        keys = [f"movies_index_modified_{source}" for source in ("filmwork", "person", "genre")]
+        return cls(*(cursors.get(k) for k in keys), *((upper or {}).get(k) for k in keys))
 
 
 def movie_delta(films: DataFrame, credits: DataFrame, people: DataFrame,

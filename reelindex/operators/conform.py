@@ -259,7 +259,10 @@ def conform_requests(requests: DataFrame, index: str) -> DataFrame:
     for name, (_, und, b) in converted.items():
         undeclared = undeclared | und
         bad = bad | b
-    reason = (F.when(~_is_object(v), F.lit("malformed_json"))
+    # The parser stops after the first value; inside brackets, what follows it is an error.
+    whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), "body", F.lit("}"))).isNotNull()
+    reason = (F.when(~_is_object(v) | ~whole, F.lit("malformed_json"))
               .when(undeclared, F.lit("undeclared_field"))
               .when(bad, F.lit("bad_value")))
     doc_cols = []

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.columns import empty_if_null
-from .broadcast import bounded_broadcast
 
 CREDIT = T.StructType([
     T.StructField("role", T.StringType()),
@@ -54,12 +53,9 @@ def collect_film_people(joined: DataFrame) -> DataFrame:
 
 def join_film_genres(links: DataFrame, genres: DataFrame) -> DataFrame:
     """Genre links with the genre name; links to unknown genres drop.
-
-    The genre dimension is broadcast only after its row count is checked.
     """
     names = genres.select(F.col("id").alias("genre_id"), "name")
-    return links.select("film_work_id", "genre_id").join(
-        bounded_broadcast(names), "genre_id", "inner")
+    return links.select("film_work_id", "genre_id").join(names, "genre_id", "inner")
 
 
 def collect_film_genres(joined: DataFrame) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Pages hold ``page_size`` rows in ``(modified, id)`` order. Rather than one job
 per page, positions are computed in parallel (see ``ranking``), and a chunk of
-pages is committed at a time together with the ``(modified, id)`` position
-after each page. A restart reads the last stored position and continues with
-the next page.
+pages is committed at a time. The last stored row is the position from which a
+restart continues, so pages and position can't disagree.
 """
 
 from __future__ import annotations
@@ -39,38 +38,33 @@ def drain_pages(changed: DataFrame, root: str, page_size: int = 100,
                 pages_per_commit: int | None = None) -> DataFrame:
     """Every changed row once: ``page, position, id, modified``.
 
-    Pages are stored under ``root/pages`` and page-end positions under
-    ``root/positions``; calling again with the same ``root`` resumes after the
-    last stored page and, once the feed is drained, only reads back.
+    Pages are stored under ``root/pages``; calling again with the same
+    ``root`` resumes after the last stored page and, once the feed is drained,
+    only reads back.
     """
     spark = changed.sparkSession
-    pages_path, positions_path = f"{root}/pages", f"{root}/positions"
+    path = f"{root}/pages"
     rows = changed.select("id", "modified")
     while True:
-        positions = _read(spark, positions_path, PAGE_SCHEMA)
-        last_page, remaining = 0, rows
-        if positions is not None:
-            last = positions.orderBy(F.desc("page")).limit(1).select(
-                "page", "id", F.date_format("modified", TS_FORMAT).alias("m")).collect()
-            if last:
-                last_page = last[0]["page"]
-                lm = ts_literal(last[0]["m"])
-                remaining = rows.where((F.col("modified") > lm) | (
-                    (F.col("modified") == lm) & (F.col("id") > F.lit(last[0]["id"]))))
+        stored = _read(spark, path, PAGE_SCHEMA)
+        last = None if stored is None else stored.orderBy(F.desc("page"), F.desc("position")).select(
+            "page", "id", F.date_format("modified", TS_FORMAT).alias("modified")).first()
+        remaining = rows
+        if last is not None:
+            at = ts_literal(last["modified"])
+            remaining = rows.where((F.col("modified") > at) | (
+                (F.col("modified") == at) & (F.col("id") > F.lit(last["id"]))))
         ranked = ordered_positions(remaining, ["modified", "id"], name="_rank")
         if pages_per_commit is not None:
             ranked = ranked.where(F.col("_rank") <= pages_per_commit * page_size)
         chunk = ranked.select(
-            (F.floor((F.col("_rank") - 1) / page_size) + 1 + last_page).cast("int").alias("page"),
+            (F.floor((F.col("_rank") - 1) / page_size) + 1 + (last["page"] if last else 0)).cast("int").alias("page"),
             (((F.col("_rank") - 1) % page_size) + 1).cast("int").alias("position"),
             "id", "modified").checkpoint(eager=True)
         if chunk.isEmpty():
             break
-        chunk.write.mode("append").parquet(pages_path)
-        ends = chunk.groupBy("page").agg(F.max("position").alias("position"))
-        chunk.join(ends, ["page", "position"], "left_semi").coalesce(1).write.mode(
-            "append").parquet(positions_path)
+        chunk.write.mode("append").parquet(path)
         if pages_per_commit is None:
             break
-    result = _read(spark, pages_path, PAGE_SCHEMA)
+    result = _read(spark, path, PAGE_SCHEMA)
     return result if result is not None else spark.createDataFrame([], PAGE_SCHEMA)

@@ -176,8 +176,7 @@ def change_page(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def change_pages_drain(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All changed people in keyset pages of 100, with the page-end positions
-    stored so a restart resumes after the last stored page."""
+    """All changed people in keyset pages of 100; a restart resumes after the last stored page."""
     from ..operators.paging import drain_pages
     from ..session import new_run_dir
     c, cur = _stored(spark, source_dir)
@@ -413,11 +412,3 @@ def bulk_requests_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     stream = RequestsStream(spark, new_run_dir(spark, "requests-stream"))
     run_to_end(stream.start(c.path("index_requests")))
     return stream.read("movies")
-
-
-def incremental_vs_full_diff(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Documents whose incrementally maintained version differs from a rebuild:
-    ``index_name, id, status`` (missing, extra or stale), to plan repairs."""
-    from .repair import incremental_vs_full
-    catalog = open_catalog(spark, source_dir)
-    return incremental_vs_full(catalog, Targets.fresh(spark, "repair-check"))

@@ -48,8 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return sc.getCheckpointDir() or current
-    local = tempfile.mkdtemp(prefix="reelindex-")
-    sc.setCheckpointDir(local)
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelindex-"))
     return sc.getCheckpointDir()
 
 

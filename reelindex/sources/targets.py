@@ -2,20 +2,24 @@
 
 A target is a folder::
 
-    <root>/data/v=<version>/bucket=<b>/part-*.parquet   rows of bucket b
-    <root>/manifest/version=<version>/part-*.parquet     bucket -> data folder
-
-Rows live in ``pmod(xxhash64(key), buckets)``. An upsert rewrites only the
-buckets its updates touch into a new version folder and then publishes a new
-manifest; untouched buckets keep pointing at older folders. Readers follow the
-newest manifest, so a crash before the manifest is written leaves the previous
-version intact, and replaying an upsert yields the same rows. One writer per
+    <root>/data/<attempt>/_bucket=<b>/part-*.parquet   rows of bucket b
+    <root>/manifest/version=<version>/part-*.parquet    bucket -> data folder
+
+Rows live in ``pmod(xxhash64(key), buckets)``; the bucket count is stored in
+the manifest and stays with the target. An upsert rewrites only the buckets
+its updates touch, into a folder of its own for each attempt, and then
+publishes a new manifest; untouched buckets keep pointing at older folders.
+Readers follow the newest manifest, so a stop before the manifest is written
+leaves the previous version intact and does not hinder the next attempt, and
+replaying an upsert yields the same rows. As many tasks write a bucket as its
+measured size asks for. One writer per
 target is assumed. Nothing is ever overwritten in place, and no plan reads a
 folder it writes.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,6 +32,7 @@ MANIFEST = T.StructType([
     T.StructField("bucket", T.IntegerType()),
     T.StructField("path", T.StringType()),
     T.StructField("rows", T.LongType()),
+    T.StructField("buckets", T.IntegerType()),
 ])
 
 
@@ -72,7 +77,8 @@ class DocumentTarget:
             raise
         if latest is None:
             return -1, []
-        rows = log.where(F.col("version") == latest).select("bucket", "path", "rows").collect()
+        rows = log.where(F.col("version") == latest).select("bucket", "path", "rows", "buckets").collect()
+        self.buckets = rows[0]["buckets"]
         return latest, [r for r in rows if r["path"] is not None]
 
     def refresh(self) -> None:
@@ -91,7 +97,7 @@ class DocumentTarget:
 
     def _publish(self, version: int, entries: list) -> None:
         rows = [(int(b), p, int(n)) for b, p, n in entries] or [(-1, None, 0)]
-        df = self.spark.createDataFrame(rows, MANIFEST).withColumn("version", F.lit(version))
+        df = self.spark.createDataFrame([(*r, self.buckets) for r in rows], MANIFEST).withColumn("version", F.lit(version))
         df.coalesce(1).write.mode("append").partitionBy("version").parquet(
             _join(self.root, "manifest"))
         self._state = (version, [
@@ -113,13 +119,16 @@ class DocumentTarget:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
     # -- writes ---------------------------------------------------------
-    def upsert(self, updates: DataFrame, refuse_undeclared: bool = True) -> int:
-        """Insert new keys and replace stored ones (S3). Returns rows written.
+    def upsert(self, updates: DataFrame, refuse_undeclared: bool = True,
+               replaced: DataFrame | None = None) -> int:
+        """Insert new keys and replace stored ones. Returns the keys written.
+
+        ``replaced`` names keys whose stored rows go even if ``updates`` has
+        none for them, as for a changed document that has lost its last term.
 
         Updates are first conformed to the declared schema (undeclared fields
         are refused) and materialised, so the update plan runs once.
         """
-        self.create_if_absent()
         self.refresh()
         staged = conform_frame(updates, self.schema, refuse_undeclared=refuse_undeclared)
         staged = staged.withColumn("_bucket", self.bucket_of(F.col(self.key)))
@@ -128,7 +137,12 @@ class DocumentTarget:
                       else staged.groupBy("_bucket").agg(F.countDistinct(self.key).alias("n")))
         per_bucket = per_bucket.collect()
         touched = [r["_bucket"] for r in per_bucket]
+        if replaced is not None:
+            replaced = replaced.select(self.key).distinct()
+            gone = replaced.select(self.bucket_of(F.col(self.key)).alias("_bucket")).distinct().collect()
+            touched = sorted({*touched, *(r["_bucket"] for r in gone)})
         if not touched:
+            self.create_if_absent()
             return 0
         written = sum(r["n"] for r in per_bucket)
         version, entries = self._manifest()
@@ -140,14 +154,19 @@ class DocumentTarget:
         else:
             old = self.spark.createDataFrame([], self.schema).withColumn(
                 "_bucket", F.lit(0).cast("int"))
+        if replaced is not None:
+            old = old.join(replaced, self.key, "left_anti")
         merged = self._merge(old, staged)
         new_version = version + 1
-        out = _join(self.root, "data", f"v={new_version}")
-        (merged.repartition(F.col("_bucket"))
+        out = _join(self.root, "data", uuid.uuid4().hex)
+        (merged.hint("rebalance", "_bucket")
          .sortWithinPartitions("_bucket", self.key)
          .write.mode("errorifexists").partitionBy("_bucket").parquet(out))
         new_entries = [(b, e["path"], e["rows"]) for b, e in by_bucket.items() if b not in touched]
-        new_entries += [(b, _join(out, f"_bucket={b}"), -1) for b in touched]
+        # A bucket that has lost all its rows has no folder.
+        filled = touched if replaced is None else [
+            r["_bucket"] for r in self.spark.read.schema("_bucket int").parquet(out).distinct().collect()]
+        new_entries += [(b, _join(out, f"_bucket={b}"), -1) for b in filled]
         self._publish(new_version, new_entries)
         return written
 

@@ -46,8 +46,12 @@ class MoviesStream:
         self.checkpoint = f"{self.root}/_progress"
 
     def initialise(self) -> None:
-        """Seed the film table from the catalogue and load its documents (once)."""
-        if self.films.exists():
+        """Seed the film table from the catalogue and load its documents.
+
+        The documents are loaded last, so a target with rows shows that both
+        are complete; until then a restart loads both again.
+        """
+        if self.movies.exists():
             return
         c = self.catalog
         self.films.upsert(film_versions(c.film_work(), None))

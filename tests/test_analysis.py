@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from reelindex.functions.porter import porter_stem
 from reelindex.functions.snowball_russian import russian_stem
 from reelindex.functions.text import ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS, osa_distance
+from reelindex.operators.analysis import token_array
 from reelindex.operators import analysis as A
 
 PORTER = {
@@ -74,3 +75,9 @@ def test_possessive_rule(spark):
     df = spark.createDataFrame([("dog's",), ("dog’s",), ("dog＇s",), ("dogs'",), ("dog",)], "t string")
     out = [r[0] for r in df.select(A.strip_possessive(F.col("t"))).collect()]
     assert out == ["dog", "dog", "dog", "dogs'", "dog"]
+
+
+def test_long_run_of_dotted_parts(spark):
+    text = ".".join(["ab"] * 50_000)
+    tokens = spark.createDataFrame([(text,), ("a..b 'c' d'e f. ’g",)], "t string").select(token_array(F.col("t")).alias("x"))
+    assert [r["x"] for r in tokens.collect()] == [[text], ["a", "b", "c", "d'e", "f", "g"]]

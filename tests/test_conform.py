@@ -62,3 +62,10 @@ def test_latest_accepted_version_wins(spark):
     ])
     rows = {r["doc_id"]: r["name"] for r in latest_accepted(out["genre"], "genre").collect()}
     assert rows == {"g": "New", "G": "Upper"}
+
+
+def test_text_after_the_object_is_refused(spark):
+    good = '{"id":"a","name":"x"}'
+    out = run(spark, [("genre", "a", body) for body in (
+        good, good + " trailing", good + good, good + ",1", good + "]", f" {good}\n")])
+    assert reasons(out) == dict.fromkeys(range(1, 5), "malformed_json")
