@@ -134,12 +134,12 @@ def shared_path(spark) -> str:
 def train(docs: DataFrame, shards: int | None = None) -> tuple[str, list[int], int]:
     """Build the trie from ``text`` of ``docs``; returns the arguments of ``Trie``.
 
-    Each of ``shards`` tasks, as many as shuffle partitions unless given, holds
+    Each of ``shards`` groups, four for each shuffle partition unless given, holds
     an equal range of the words or of their successors in memory.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = shared_path(spark)
 
     def count_words(batches):
