@@ -21,6 +21,7 @@ from .common import bind, components, staged
 SHINGLE = 10
 BANDS = 12
 ROWS = 5
+BESIDE = 1000  # lines of a band that are put in order together
 
 
 def shingles(line: Column, size: int = SHINGLE) -> Column:
@@ -69,22 +70,21 @@ def line_components(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     In each band the line with most copies is compared with all others, which
     joins the variants of one line without pairing them with each other. Lines
     beside each other in a band that are still in different components are
-    compared next. So the comparisons grow with the number of lines only, and
+    compared next, large bands in pieces that fit a task. So the comparisons grow with the number of lines only, and
     the bands, which each gather other neighbours, make up for pairs left out.
     """
-    band = Window.partitionBy("key")
-    best = band.orderBy(F.desc("copies"), "id")
-    members = staged(
-        lines.select("id", "copies", F.explode("keys").alias("key"))
-        .withColumn("hub", F.first("id").over(best)).withColumn("n", F.count("*").over(band))
-        .where("n > 1").select("key", "id", "hub"), "members")
+    keyed = lines.select("id", "copies", F.explode("keys").alias("key"))
+    most_copied = F.shiftleft("copies", 20) + F.pmod("id", F.lit(1 << 20))
+    bands = keyed.groupBy("key").agg(F.max_by("id", most_copied).alias("hub"), F.count("*").alias("n")).where("n > 1")
+    members = staged(keyed.join(bands, "key").select("key", "id", "hub", "n"), "members")
     texts = staged(lines.join(members.select("id").distinct(), "id", "left_semi").select("id", "line"), "candidates")
 
     hubs = members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     links = staged(similar(hubs, texts, similarity), "similar")
     grouped = members.join(components(links), F.col("id") == F.col("node"), "left").select(
-        "key", "id", "hub", F.coalesce("component", "id").alias("part"))
-    beside = band.orderBy("id")
+        "key", "id", "hub", F.pmod("id", F.ceil(F.col("n") / BESIDE)).alias("piece"),
+        F.coalesce("component", "id").alias("part"))
+    beside = Window.partitionBy("key", "piece").orderBy("id")
     rest = (grouped.withColumn("b", F.lag("id").over(beside)).withColumn("part_b", F.lag("part").over(beside))
             .where("part <> part_b and id <> hub and b <> hub").select(F.col("id").alias("a"), "b").distinct())
     return components(links.unionByName(similar(rest, texts, similarity)))
