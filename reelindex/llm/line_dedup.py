@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from .common import bind, components, staged
 
 SHINGLE = 10
-BANDS = 12
-ROWS = 5
+BANDS = 7
+ROWS = 3
 BESIDE = 1000  # lines of a band that are put in order together
 
 
@@ -44,14 +44,15 @@ def with_band_keys(lines: DataFrame, bands: int = BANDS, rows: int = ROWS) -> Da
     points = [(2 * i + 1) * (1 << 63) // bands - (1 << 63) for i in range(bands)]
 
     def key(number: int) -> Column:
-        after = F.slice("_ring", F.array_position("_ring", points[number]).cast("int") + 1, rows + bands)
-        return F.xxhash64(F.lit(number), F.slice(F.filter(after, lambda h: ~h.isin(points)), 1, rows))
+        # Of what lies before the point, all but the earlier points are hashes of the line.
+        start = F.array_position("_marked", points[number]).cast("int") - number
+        return F.xxhash64(F.lit(number), F.slice("_ring", start, rows))
 
-    # The ring is a column of its own, so that it is computed once and searched by generated code.
-    ring = F.sort_array(F.concat(shingles(F.col("line")), F.array(*[F.lit(p) for p in points])))
-    return (lines.withColumn("_ring", ring)
-            .withColumn("_ring", F.concat("_ring", F.slice("_ring", 1, rows + bands)))
-            .withColumn("keys", F.array(*[key(i) for i in range(bands)])).drop("_ring"))
+    # Each step is a column of its own, so that it is computed once and read by generated code.
+    return (lines.withColumn("_ring", F.sort_array(shingles(F.col("line"))))
+            .withColumn("_marked", F.sort_array(F.concat("_ring", F.array(*[F.lit(p) for p in points]))))
+            .withColumn("_ring", F.concat("_ring", F.slice("_ring", 1, rows)))
+            .withColumn("keys", F.array(*[key(i) for i in range(bands)])).drop("_ring", "_marked"))
 
 
 def similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -64,8 +65,10 @@ def similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
         F.col("shared") >= similarity * (F.size("x") + F.size("y") - F.col("shared"))).select("a", "b")
 
 
-def line_components(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``node, component`` of the lines (``id, line, copies, keys``) that have a similar one.
+def line_components(lines: DataFrame, texts: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``node, component`` of the lines (``id, copies, keys``) that have a similar one.
+
+    ``texts`` has ``id, line`` of each of them, with or without repeats.
 
     In each band the line with most copies is compared with all others, which
     joins the variants of one line without pairing them with each other. Lines
@@ -77,7 +80,7 @@ def line_components(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     most_copied = F.shiftleft("copies", 20) + F.pmod("id", F.lit(1 << 20))
     bands = keyed.groupBy("key").agg(F.max_by("id", most_copied).alias("hub"), F.count("*").alias("n")).where("n > 1")
     members = staged(keyed.join(bands, "key").select("key", "id", "hub", "n"), "members")
-    texts = staged(lines.join(members.select("id").distinct(), "id", "left_semi").select("id", "line"), "candidates")
+    texts = staged(texts.dropDuplicates(["id"]).join(members.select("id").distinct(), "id", "left_semi"), "candidates")
 
     hubs = members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     links = staged(similar(hubs, texts, similarity), "similar")
@@ -101,9 +104,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(r"line rlike '[^ \\x09-\\x0D]'")
     each = each.withColumn("id", F.xxhash64("line"))
     place = F.struct("doc.doc_id", "line_no", "doc.text_hash")
-    lines = staged(with_band_keys(each.groupBy("id", "line").agg(
-        F.min(place).alias("first"), F.count("*").alias("copies"))), "lines")
-    alike = line_components(lines, similarity)
+    # The texts stay behind here; only those of lines that share a band are needed again.
+    lines = staged(with_band_keys(each).groupBy("id").agg(
+        F.min(place).alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")), "lines")
+    alike = line_components(lines, each.select("id", "line"), similarity)
     parts = lines.select("id", "first", "copies").join(alike, F.col("id") == F.col("node"), "left")
     kept = parts.where("component is not null").groupBy("component").agg(F.min("first").alias("kept"))
     stands = parts.where("copies > 1 or component is not null").join(kept, "component", "left").select(
