@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -28,6 +29,7 @@ from .elias_fano import load_array, load_sequence, save_array, save_sequence
 
 END = b"\n"
 DISCOUNT = 0.75
+SHARD_BYTES = 16_000_000
 STEP = 16 / 65535  # of log10 probability, for codes from 0 to 65535
 
 
@@ -54,7 +56,7 @@ def tokens(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Trie:
     """The stored levels; words are numbered in the order of their hashes."""
 
-    def __init__(self, path: str, firsts: list[int], total: int):
+    def __init__(self, path: str, firsts: tuple[int, ...], total: int):
         self.path, self.firsts, self.total = path, np.array(firsts), total
         self.shards, self.vocabulary = len(firsts) - 1, firsts[-1]
         self.open: dict[tuple[str, int], tuple] = {}
@@ -117,6 +119,12 @@ class Trie:
         return result
 
 
+@lru_cache(maxsize=1)
+def opened(path: str, firsts: tuple[int, ...], total: int) -> Trie:
+    """The trie, with the files that earlier tasks of the same Python worker have mapped."""
+    return Trie(path, firsts, total)
+
+
 def word_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(40)) * np.uint64(shards) >> np.uint64(24)).astype(np.int64)
 
@@ -131,15 +139,15 @@ def shared_path(spark) -> str:
     return url.path
 
 
-def train(docs: DataFrame, shards: int | None = None) -> tuple[str, list[int], int]:
+def train(docs: DataFrame, shards: int | None = None) -> tuple[str, tuple[int, ...], int]:
     """Build the trie from ``text`` of ``docs``; returns the arguments of ``Trie``.
 
-    Each of ``shards`` groups, four for each shuffle partition unless given, holds
-    an equal range of the words or of their successors in memory.
+    Each of ``shards`` groups holds an equal range of the words or of their
+    successors in memory; unless given, there is one for every ``SHARD_BYTES`` of text.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shards = shards or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards or 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
     path = shared_path(spark)
 
     def count_words(batches):
@@ -159,12 +167,12 @@ def train(docs: DataFrame, shards: int | None = None) -> tuple[str, list[int], i
     stored = docs.select("text").mapInPandas(count_words, "shard long, hash long, n long").groupBy(
         "shard").applyInPandas(store_words, "shard long, words long, n long").collect()
     sizes = {r["shard"]: r["words"] for r in stored}
-    firsts = np.cumsum([0] + [sizes.get(s, 0) for s in range(shards)]).tolist()
+    firsts = tuple(np.cumsum([0] + [sizes.get(s, 0) for s in range(shards)]).tolist())
     model = (path, firsts, sum(r["n"] for r in stored))
     vocabulary = firsts[-1]
 
     def count_pairs(batches):
-        trie = Trie(*model)
+        trie = opened(*model)
         for batch in batches:
             hashes, ids, starts = tokens(batch["text"])
             known = trie.words(hashes)[0]
@@ -177,7 +185,7 @@ def train(docs: DataFrame, shards: int | None = None) -> tuple[str, list[int], i
 
     def store_pairs(rows: pd.DataFrame) -> pd.DataFrame:
         shard = int(rows["shard"].iloc[0])
-        trie = Trie(*model)
+        trie = opened(*model)
         first, end = -(-shard * vocabulary // shards), -(-(shard + 1) * vocabulary // shards)
         pairs, at = np.unique(rows["pair"].to_numpy(), return_inverse=True)
         n = np.bincount(at, rows["n"])
@@ -202,14 +210,14 @@ def train(docs: DataFrame, shards: int | None = None) -> tuple[str, list[int], i
     return model
 
 
-def score(docs: DataFrame, model: tuple[str, list[int], int]) -> DataFrame:
+def score(docs: DataFrame, model: tuple[str, tuple[int, ...], int]) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` of every row of ``docs`` (``doc_id, text``).
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that
     of single words with one added to every count.
     """
     def run(batches):
-        trie = Trie(*model)
+        trie = opened(*model)
         for batch in batches:
             if not len(batch):
                 continue
