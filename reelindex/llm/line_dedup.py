@@ -28,9 +28,10 @@ def shingles(line: Column, size: int = SHINGLE) -> Column:
     """The distinct hashes of all runs of ``size`` characters."""
     def hashes(code: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.octet_length(code) + 1 - 2 * size, F.lit(1)), F.lit(2))
-        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.substring(code, i, F.lit(2 * size)))))
+        return F.transform(starts, lambda i: F.xxhash64(F.substring(code, i, F.lit(2 * size))))
 
-    return bind(F.encode(line, "UTF-16BE"), hashes)
+    # Repeats are removed outside of ``bind``, by generated code.
+    return F.array_distinct(bind(F.encode(line, "UTF-16BE"), hashes))
 
 
 def with_band_keys(lines: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
