@@ -13,7 +13,7 @@ basic plane count as two.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import bind, components, staged
@@ -21,7 +21,7 @@ from .common import bind, components, staged
 SHINGLE = 10
 BANDS = 7
 ROWS = 3
-BESIDE = 1000  # lines of a band that are put in order together
+CROWD = 1000  # lines of a band that are all compared with each other
 
 
 def shingles(line: Column, size: int = SHINGLE) -> Column:
@@ -35,25 +35,47 @@ def shingles(line: Column, size: int = SHINGLE) -> Column:
 
 
 def with_band_keys(lines: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """``lines`` with ``keys``, one for each band of the MinHash signature of ``line``.
+    """``lines`` with ``keys``, one for each band of the MinHash signature of ``line``, and ``sketch``.
 
     A band's key stands for the ``rows`` hashes that follow the band's fixed
     point on the ring of all hashes. The hash after a point is the minimum of
     the set under the permutation that starts there, so two lines share a key
-    with a chance of about their similarity to the power of ``rows``.
+    with a chance of about their similarity to the power of ``rows``. The
+    sketch is for ``may_be_similar``: 64 bits for each quarter of the ring,
+    each telling whether an odd number of hashes falls on it.
     """
     points = [(2 * i + 1) * (1 << 63) // bands - (1 << 63) for i in range(bands)]
+    # Of what lies before a point, all but the earlier points are hashes of the line.
+    before = [F.array_position("_marked", p).cast("int") - 1 - i for i, p in enumerate(points)]
+    quarters = [before[bands * i // 4] for i in (1, 2, 3)]
 
-    def key(number: int) -> Column:
-        # Of what lies before the point, all but the earlier points are hashes of the line.
-        start = F.array_position("_marked", points[number]).cast("int") - number
-        return F.xxhash64(F.lit(number), F.slice("_ring", start, rows))
+    def bits(i: Column) -> Column:
+        low = F.get("_quarters", i)
+        part = F.slice("_ring", low + 1, F.get("_quarters", i + 1) - low)
+        return F.aggregate(part, F.lit(0).cast("long"), lambda state, h: state.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
 
     # Each step is a column of its own, so that it is computed once and read by generated code.
     return (lines.withColumn("_ring", F.sort_array(shingles(F.col("line"))))
             .withColumn("_marked", F.sort_array(F.concat("_ring", F.array(*[F.lit(p) for p in points]))))
+            .withColumn("_quarters", F.array(F.lit(0), *quarters, F.size("_ring")))
+            .withColumn("sketch", F.struct(F.size("_ring").alias("size"), F.transform(
+                F.sequence(F.lit(0), F.lit(3)), bits).alias("bits")))
             .withColumn("_ring", F.concat("_ring", F.slice("_ring", 1, rows)))
-            .withColumn("keys", F.array(*[key(i) for i in range(bands)])).drop("_ring", "_marked"))
+            .withColumn("keys", F.array(*[F.xxhash64(F.lit(i), F.slice("_ring", at + 1, rows)) for i, at in enumerate(before)]))
+            .drop("_ring", "_marked", "_quarters"))
+
+
+def may_be_similar(x: str, y: str, similarity: float) -> Column:
+    """False only for sketches ``x, y`` whose sets can't reach the ``similarity``.
+
+    Each bit that differs needs a hash that only one of the sets has.
+    """
+    apart = sum((F.bit_count(F.get(f"{x}.bits", F.lit(i)).bitwiseXOR(F.get(f"{y}.bits", F.lit(i)))) for i in range(4)),
+                F.lit(0))
+    sizes = F.col(f"{x}.size"), F.col(f"{y}.size")
+    return (F.least(*sizes) + 1e-6 >= similarity * F.greatest(*sizes)) & (
+        apart <= (1 - similarity) / (1 + similarity) * (sizes[0] + sizes[1]) + 1e-6)
 
 
 def similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -66,31 +88,84 @@ def similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
         F.col("shared") >= similarity * (F.size("x") + F.size("y") - F.col("shared"))).select("a", "b")
 
 
+def with_hubs(members: DataFrame, similarity: float) -> DataFrame:
+    """``members`` (``key, id, copies, sketch``) of each key that several share, with their number ``n``.
+
+    ``hub`` is the most copied one, ``near_hub`` tells whether it may be similar.
+    """
+    most_copied = F.shiftleft("copies", 20) + F.pmod("id", F.lit(1 << 20))
+    hubs = members.groupBy("key").agg(
+        F.max_by(F.struct("id", "sketch"), most_copied).alias("best"), F.count("*").alias("n")).where("n > 1")
+    return members.join(hubs, "key").withColumn("hub", F.col("best.id")).withColumn(
+        "near_hub", may_be_similar("sketch", "best.sketch", similarity)).drop("best")
+
+
+def pairs_with_hubs(members: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of a line and its hub that may be similar."""
+    return members.where("id <> hub and near_hub").select(
+        F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+
+
+def with_parts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` but hubs, with their component as ``part``, of each key where these are in several components."""
+    parts = members.where("id <> hub and n > 2").join(
+        components(links), F.col("id") == F.col("node"), "left").withColumn(
+        "part", F.coalesce("component", "id")).drop("node", "component")
+    apart = parts.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return parts.join(apart.select("key"), "key", "left_semi")
+
+
+def pairs_apart(parts: DataFrame, similarity: float, condition: str = "true") -> DataFrame:
+    """All pairs ``a, b`` of ``parts`` that share a key, lie in different components and may be similar."""
+    return parts.alias("x").join(parts.alias("y"), F.expr(
+        f"x.key = y.key and x.part < y.part and {condition}") & may_be_similar("x.sketch", "y.sketch", similarity)).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
+def rare_shingles(lines: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of ``lines`` (``id, line``) as ``id, key, at, size``; any two similar lines share one.
+
+    The ``size`` shingles of a line stand in order of how many lines have them,
+    ``at`` counts from 0. A similar line has at least ``similarity * size`` of
+    them, so the first that both have comes before the last so many.
+    """
+    sets = lines.select("id", shingles(F.col("line")).alias("set"))
+    each = sets.select("id", F.size("set").alias("size"), F.explode("set").alias("key"))
+    # A shingle of one line alone comes before all others and is shared with none.
+    shared = each.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1")
+    ordered = each.join(shared, "key").groupBy("id", "size").agg(
+        F.sort_array(F.collect_list(F.struct("lines", "key"))).alias("keys"))
+    return ordered.select("id", "size", F.size("keys").alias("n_shared"), F.posexplode("keys.key").alias("at", "key")).select(
+        "id", "key", (F.col("size") - F.col("n_shared") + F.col("at")).alias("at"), "size").where(
+        F.col("at") <= (1 - similarity) * F.col("size") + 1e-6)
+
+
 def line_components(lines: DataFrame, texts: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``node, component`` of the lines (``id, copies, keys``) that have a similar one.
+    """``node, component`` of the lines (``id, copies, keys, sketch``) that have a similar one.
 
     ``texts`` has ``id, line`` of each of them, with or without repeats.
 
     In each band the line with most copies is compared with all others, which
-    joins the variants of one line without pairing them with each other. Lines
-    beside each other in a band that are still in different components are
-    compared next, large bands in pieces that fit a task. So the comparisons grow with the number of lines only, and
-    the bands, which each gather other neighbours, make up for pairs left out.
+    joins the variants of one line without pairing them with each other. All
+    lines of a band that are still in different components are compared next.
+    Those of bands over ``CROWD`` lines are first split by their rare shingles,
+    of which similar lines always share one, and joined by hubs once more.
     """
-    keyed = lines.select("id", "copies", F.explode("keys").alias("key"))
-    most_copied = F.shiftleft("copies", 20) + F.pmod("id", F.lit(1 << 20))
-    bands = keyed.groupBy("key").agg(F.max_by("id", most_copied).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = staged(keyed.join(bands, "key").select("key", "id", "hub", "n"), "members")
+    members = staged(with_hubs(lines.select(
+        "id", "copies", "sketch", F.explode("keys").alias("key")), similarity), "members")
     texts = staged(texts.dropDuplicates(["id"]).join(members.select("id").distinct(), "id", "left_semi"), "candidates")
-
-    hubs = members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = staged(similar(hubs, texts, similarity), "similar")
-    grouped = members.join(components(links), F.col("id") == F.col("node"), "left").select(
-        "key", "id", "hub", F.pmod("id", F.ceil(F.col("n") / BESIDE)).alias("piece"),
-        F.coalesce("component", "id").alias("part"))
-    beside = Window.partitionBy("key", "piece").orderBy("id")
-    rest = (grouped.withColumn("b", F.lag("id").over(beside)).withColumn("part_b", F.lag("part").over(beside))
-            .where("part <> part_b and id <> hub and b <> hub").select(F.col("id").alias("a"), "b").distinct())
+    links = staged(similar(pairs_with_hubs(members), texts, similarity), "similar")
+
+    parts = staged(with_parts(members, links), "parts")
+    links = links.unionByName(staged(similar(
+        pairs_apart(parts.where(F.col("n") <= CROWD), similarity), texts, similarity), "similar"))
+    crowd = parts.where(F.col("n") > CROWD).select("id", "copies", "sketch").dropDuplicates(["id"])
+    split = rare_shingles(texts.join(crowd, "id", "left_semi"), similarity).join(crowd, "id")
+    split = staged(with_hubs(split, similarity), "members")
+    links = links.unionByName(staged(similar(pairs_with_hubs(split), texts, similarity), "similar"))
+    # What follows the first shared shingle must suffice for the similarity.
+    enough = f"least(x.size - x.at, y.size - y.at) + 1e-6 >= {similarity / (1 + similarity)!r}D * (x.size + y.size)"
+    rest = pairs_apart(staged(with_parts(split, links), "parts"), similarity, enough)
     return components(links.unionByName(similar(rest, texts, similarity)))
 
 
@@ -107,7 +182,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     place = F.struct("doc.doc_id", "line_no", "doc.text_hash")
     # The texts stay behind here; only those of lines that share a band are needed again.
     lines = staged(with_band_keys(each).groupBy("id").agg(
-        F.min(place).alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")), "lines")
+        F.min(place).alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys"),
+        F.first("sketch").alias("sketch")), "lines")
     alike = line_components(lines, each.select("id", "line"), similarity)
     parts = lines.select("id", "first", "copies").join(alike, F.col("id") == F.col("node"), "left")
     kept = parts.where("component is not null").groupBy("component").agg(F.min("first").alias("kept"))

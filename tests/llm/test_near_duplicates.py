@@ -118,3 +118,18 @@ def test_odd_lines_and_rows(spark):
     rows = line_dedup.dedup_lines(twice)
     assert rows.columns == [*docs.columns, "removed"] and rows.count() == 3 * docs.count()
     assert simhash.near_duplicates(twice).count() == 3 * docs.count()
+
+
+def test_similar_lines_of_a_large_band_are_found_among_others(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD", 50)
+    rng = random.Random(6)
+    passage = sentence(rng, 60)
+    lines = [f"{passage} {sentence(rng, 30)}" for _ in range(300)]
+    lines += [line[:-3] + "end" for line in lines[:100]]
+    # All lines share one band, as with a common passage.
+    given = line_dedup.with_band_keys(spark.createDataFrame(
+        [(i, line, 1) for i, line in enumerate(lines)], "id long, line string, copies long")).withColumn(
+        "keys", F.array(F.lit(7).cast("long")))
+    found = {r["node"]: r["component"] for r in line_dedup.line_components(
+        given.drop("line"), given.select("id", "line")).collect()}
+    assert found == {i: i % 300 for i in range(400) if i < 100 or i >= 300}
