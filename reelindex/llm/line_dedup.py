@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .common import bind, components, staged
 
-SHINGLE = 10
+SHINGLE = 5  # so that one other character leaves lines of 49 characters or more alike
 BANDS = 7
 ROWS = 3
 CROWD = 1000  # lines of a band that are all compared with each other

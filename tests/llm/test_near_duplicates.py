@@ -133,3 +133,12 @@ def test_similar_lines_of_a_large_band_are_found_among_others(spark, monkeypatch
     found = {r["node"]: r["component"] for r in line_dedup.line_components(
         given.drop("line"), given.select("id", "line")).collect()}
     assert found == {i: i % 300 for i in range(400) if i < 100 or i >= 300}
+
+
+def test_one_other_character_in_a_short_line(spark):
+    rng = random.Random(7)
+    lines = [sentence(rng, 30)[:70] for _ in range(40)]
+    texts = lines + [f"{line[:35]}#{line[36:]}" for line in lines]
+    rows = line_dedup.repeated_lines(documents(spark, texts)).collect()
+    found = {(r["doc"]["doc_id"], r["kept"]["doc_id"]) for r in rows}
+    assert found <= {(i + 40, i) for i in range(40)} and len(found) >= 38
