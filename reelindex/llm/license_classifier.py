@@ -6,8 +6,9 @@ bounded sample of the corpus. Its temperature and threshold are set on
 variants kept from training, and a prediction counts only if the paragraph
 also resembles a notice of that family.
 
-Defined cases: a paragraph is one line of a text; null and empty texts have
-none; repeated rows each report their notices.
+Defined cases: a paragraph is a run of lines that hold words, and a notice
+takes one or more whole lines of it; null and empty texts have none; repeated
+rows each report their notices.
 """
 
 from __future__ import annotations
@@ -42,8 +43,13 @@ NOTICES = {
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."),
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
             "Licensed under the Mozilla Public License, version 2.0."),
-    "All rights reserved": ("Copyright 2020 the authors. All rights reserved.", "All rights reserved. No part of this work may be reproduced."),
+    "All rights reserved": ("Copyright 2020 the authors. All rights reserved.", "All rights reserved. No part of this work may be reproduced.",
+                            "All rights reserved."),
 }
+# Names that are notices where they stand alone, but not within a sentence.
+NAMES = {"BSD": "BSD License", "GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License",
+         "MIT": "MIT License", "MPL": "Mozilla Public License"}
+LINE_GAIN = 3  # n-grams of a notice that each further line must add to it
 UNKNOWN = "unknown"
 WORD = re.compile(r"[^\W_]+")
 
@@ -77,7 +83,10 @@ class NoticeClassifier:
         known = sorted({g for ts in self.templates.values() for t in ts for g in t} - often)
         self.index = {g: i for i, g in enumerate(known)}
         self.words = {w for g in known for w in g.split()}
+        self.names = {f: ngrams(t) for f, t in NAMES.items()}
+        self.longest = max(len(WORD.findall(t)) for texts in NOTICES.values() for t in texts)
         rows = [(v, k) for k, f in enumerate(NOTICES) for t in NOTICES[f] for v in variants(t, rng, copies)]
+        rows += [(t, self.families.index(f)) for f, t in NAMES.items() for _ in range(copies)]
         # Half notices and single words of them belong to no family.
         rows += [(w, len(NOTICES)) for w in sorted(self.words)] + [(t, len(NOTICES)) for t in ["", *others]]
         x = np.zeros((len(rows), len(known)))
@@ -130,12 +139,44 @@ class NoticeClassifier:
         if family == UNKNOWN or p.max() < self.threshold:
             return None
         likeness = max(len(grams & t) / len(t) for t in self.templates[family])
+        if name := self.names.get(family):
+            likeness = max(likeness, len(grams & name) / len(grams | name))
         return (family, float(p.max()), likeness) if likeness >= 0.5 else None
 
+    def notices(self, lines: list[str]) -> list[tuple]:
+        """``first, last, family, probability, similarity`` of the notices in a paragraph, in order.
+
+        A notice may be wrapped over several lines. Of overlapping ones, the most similar counts.
+        """
+        whole = ngrams(" ".join(lines))
+        # No part of a paragraph holds more of a notice than all of it.
+        if not any(2 * len(whole & t) >= len(t) for ts in (*self.templates.values(), self.names.values()) for t in ts):
+            return []
+        sizes = [len(WORD.findall(line)) for line in lines]
+        found = []
+        for first in range(len(lines)):
+            n_words = 0
+            for last in range(first, len(lines)):
+                n_words += sizes[last]
+                if last > first and n_words > 2 * self.longest:
+                    break
+                text = " ".join(lines[first:last + 1])
+                if notice := self.classify(text):
+                    grams = ngrams(text)
+                    gain = max((len(grams & t) - LINE_GAIN * (last - first)) / len(t) for t in self.templates[notice[0]])
+                    found.append((-max(gain, notice[2] if last == first else 0), last - first, first, last, *notice))
+        chosen, taken = [], set()
+        for _, _, first, last, *notice in sorted(found):
+            if taken.isdisjoint(range(first, last + 1)):
+                taken.update(range(first, last + 1))
+                chosen.append((first, last, *notice))
+        return sorted(chosen)
+
 
 def find_notices(docs: DataFrame, sample_lines: int = 2000) -> DataFrame:
     """``doc_id, line_no, start, end, family, probability, similarity`` of every licence notice.
 
+    ``line_no`` is that of its first line.
     ``docs`` has ``doc_id, text``. The unknown class is learned from at most
     ``sample_lines`` lines, chosen by a hash; lines that resemble a notice are left out of it.
     """
@@ -150,11 +191,17 @@ def find_notices(docs: DataFrame, sample_lines: int = 2000) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                start = 0
-                for line_no, line in enumerate((text or "").split("\n")):
-                    # Without a word of some notice, the score is that of an empty line.
-                    if not model.words.isdisjoint(WORD.findall(line.lower())) and (found := model.classify(line)):
-                        rows.append((doc_id, line_no, start, start + len(line), *found))
+                start, places, lines = 0, [], []
+                for line_no, line in enumerate([*(text or "").split("\n"), ""]):
+                    if WORD.search(line):
+                        places.append((line_no, start, start + len(line)))
+                        lines.append(line)
+                    elif lines:
+                        # Without a word of some notice, the score is that of an empty text.
+                        if not model.words.isdisjoint(WORD.findall(" ".join(lines).lower())):
+                            rows += [(doc_id, places[first][0], places[first][1], places[last][2], *notice)
+                                     for first, last, *notice in model.notices(lines)]
+                        places, lines = [], []
                     start += len(line) + 1
             yield pd.DataFrame(rows, columns=["doc_id", "line_no", "start", "end", "family",
                                               "probability", "similarity"])

@@ -88,3 +88,15 @@ def test_notices_in_documents(spark):
     assert [(r["doc_id"], r["line_no"], r["family"], texts[-1][r["start"]:r["end"]]) for r in rows] == [
         (len(texts) - 1, 1, "MIT", "Released under the MIT License.")]
     assert lc.find_notices(documents(spark, [])).count() == 0
+
+
+def test_short_and_wrapped_notices(spark):
+    rng = random.Random(5)
+    header = ("# This program is free software: you can redistribute it\n# and/or modify it under the terms of the GNU\n"
+              "# General Public License as published by\n# the Free Software Foundation.")
+    texts = [f"{sentence(rng, 20)}\nAll rights reserved.\n{sentence(rng, 20)}", f"{sentence(rng, 9)}\n\n{header}\n\n{sentence(rng, 9)}",
+             f"{sentence(rng, 9)}\n{header}\n{sentence(rng, 9)}", "MIT License\n\nCopyright 2020 Ann", "Her talk compared every MIT License ever seen."]
+    rows = lc.find_notices(documents(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["line_no"], r["family"], texts[r["doc_id"]][r["start"]:r["end"]]) for r in rows) == [
+        (0, 1, "All rights reserved", "All rights reserved."), (1, 2, "GPL", header), (2, 1, "GPL", header),
+        (3, 0, "MIT", "MIT License")]
