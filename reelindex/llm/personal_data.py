@@ -113,15 +113,16 @@ def discover(found: DataFrame, turns: int = 3, confidence: float = 0.9, support:
                               (F.col("known") | F.col("cued")).alias("seed"), F.array(
                                   F.xxhash64(form), F.xxhash64(form, F.col("left"))).alias("patterns")), "candidates")
 
-    values = each.groupBy("id").agg(F.max(F.col("seed").cast("double")).alias("score"),
-                                    F.first("patterns").alias("patterns"))
+    # A value has the patterns of all places where it stands.
+    edges = staged(each.select("id", F.explode("patterns").alias("pattern")).distinct(), "edges")
+    values = each.groupBy("id").agg(F.max(F.col("seed").cast("double")).alias("score"))
     for _ in range(turns):
-        shown = values.select("id", "score", F.explode("patterns").alias("pattern"))
+        shown = edges.join(values, "id")
         patterns = shown.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.count("*").alias("values"))
         raised = shown.join(patterns.where(F.col("values") >= support), "pattern").groupBy("id").agg(
             F.max("confidence").alias("raised"))
         values = staged(values.join(raised, "id", "left").select(
-            "id", F.greatest("score", F.coalesce("raised", F.lit(0.0))).alias("score"), "patterns"), "scores")
+            "id", F.greatest("score", F.coalesce("raised", F.lit(0.0))).alias("score")), "scores")
     return each.where("not known").join(values.where(F.col("score") >= confidence).select("id"), "id").select(
         "row", "start", "end")
 

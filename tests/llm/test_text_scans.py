@@ -100,3 +100,16 @@ def test_short_and_wrapped_notices(spark):
     assert sorted((r["doc_id"], r["line_no"], r["family"], texts[r["doc_id"]][r["start"]:r["end"]]) for r in rows) == [
         (0, 1, "All rights reserved", "All rights reserved."), (1, 2, "GPL", header), (2, 1, "GPL", header),
         (3, 0, "MIT", "MIT License")]
+
+
+def test_a_value_counts_with_all_its_contexts(spark):
+    # The keys are made up for the test.
+    rng = random.Random(6)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=29)) + "7a"
+    hidden, plain = [key() for _ in range(10)], [key() for _ in range(200)]
+    texts = [f"{sentence(rng, 5)} login password={key()}" for _ in range(60)]
+    texts += [f"{sentence(rng, 5)} {k} {sentence(rng, 5)}" for k in plain + hidden * 5]
+    texts += [f"{sentence(rng, 5)} login {k}" for k in hidden]
+    rows = pd_.find(documents(spark, texts)).collect()
+    found = {r["text"][s["start"]:s["end"]] for r in rows for s in r["_found"] if s["kind"] == 4}
+    assert set(hidden) <= found and found.isdisjoint(plain)
