@@ -12,71 +12,19 @@ packed each on its own; an empty table gives no rows.
 
 from __future__ import annotations
 
-import os
-import re
+from typing import Callable
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from . import tokens
 from .common import staged
 
-CACHED_CHUNKS = 500_000
-_SPACE_RUN = re.compile(r"\s\s|^\s|\s$")
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-
-
-class _ChunkIds(dict):
-    """Token ids, as bytes, of text chunks; computed when first asked for."""
-
-    def __init__(self, tokenizer_json: str):
-        super().__init__()
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(chunk) < 100:
-            if len(self) >= CACHED_CHUNKS:
-                self.clear()
-            self[chunk] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text. Byte-level tokens never span a single space between
-        other characters, so the chunks between those are encoded on their own."""
-        if not text:
-            return b""
-        chunks = _SINGLE_SPACE.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-        return self[chunks[0]] + b"".join([self[" " + c] for c in chunks[1:]])
-
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
-    """The token ids of each document (``doc_id, text``), cut at multiples of ``capacity``.
-
-    Returns ``doc_id, start, length, doc_tokens, ids``; ``ids`` holds
-    little-endian unsigned 32-bit numbers, the last of a document is ``end_id``.
-    ``tokenizer_json`` is the content of a byte-level tokenizer file.
-    """
-    end = np.array([end_id], dtype="<u4").tobytes()
-
-    def cut(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        chunk_ids = _ChunkIds(tokenizer_json)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = chunk_ids.encode(text) + end
-                for at in range(0, len(ids), 4 * capacity):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, at // 4, len(part) // 4, len(ids) // 4, part))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        cut, f"doc_id {id_type}, start long, length long, doc_tokens long, ids binary")
+    """The token ids of each document, as ``tokens.token_pieces`` gives them, by a byte-level tokenizer file."""
+    return tokens.token_pieces(docs, tokenizer_json, tokens.ByteLevelEncoder, capacity, end_id)
 
 
 def fullest_multiset(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -124,12 +72,22 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, dic
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, spread: int = 256) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` (``doc_id, start, length`` and any others) with ``sequence_id`` and ``offset``.
 
-    ``length`` is from 1 to ``capacity``. Pieces of one length are
-    interchangeable, so each gets a number among its equals, counted in
-    ``spread`` parts, and the plan says which place that number has.
+    ``length`` is from 1 to ``capacity``.
+    """
+    return place_pieces(pieces, capacity, lambda counts: plan_sequences(counts, capacity))
+
+
+def place_pieces(pieces: DataFrame, capacity: int,
+                 planner: Callable[[dict[int, int]], list[tuple[int, dict[int, int]]]],
+                 spread: int = 256) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset`` by the plan that ``planner`` makes of the counts by length.
+
+    A plan lists ``(repeats, multiset of lengths)`` and uses up all counts.
+    Pieces of one length are interchangeable, so each gets a number among its
+    equals, counted in ``spread`` parts, and the plan says which place that number has.
     """
     stored = staged(pieces.withColumn("_part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(spread))), "pieces")
     cells = stored.groupBy("length", "_part").agg(F.count("*").alias("_rows"))
@@ -140,7 +98,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, spread: int = 256) -> DataFram
 
     # One row for each length and multiset that uses it: from which number on, first sequence, uses, offset.
     rows, taken, sequence = [], dict.fromkeys(counts, 0), 0
-    for repeats, used in plan_sequences(counts, capacity):
+    for repeats, used in planner(counts):
         offset = 0
         for length, times in used.items():
             rows.append((length, taken[length], sequence, times, offset))

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, language_model, license_classifier, line_dedup, neighbours, packing, personal_data,
-               quality_rules, sharding, simhash)
+from . import (bpe, genetic_packing, language_model, license_classifier, line_dedup, neighbours, packing,
+               personal_data, quality_rules, ranked_search, sharding, simhash, tokens)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,6 +56,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def fewest_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every tokenised document in as few sequences of 4096 tokens as can be found."""
+    pieces = tokens.token_pieces(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"),
+                                 tokens.WordEncoder, capacity=4096)
+    return genetic_packing.pack(pieces.select(
+        "doc_id", (F.col("start") / 4096).cast("int").alias("piece"), "start", "length",
+        F.crc32("ids").alias("ids_crc32")))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that score highest for every benchmark item."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the smallest id among its near duplicates."""
     return simhash.near_duplicates(_table(spark, folder, "documents")).withColumn(
