@@ -163,7 +163,7 @@ def plan_sequences(spark: SparkSession, counts: dict[int, int], capacity: int,
         order = np.argsort(solution, kind="stable")
         groups = np.split(lengths[order], np.cumsum(np.bincount(solution))[:-1])
         patterns = Counter(tuple(sorted(g.tolist())) for g, f in zip(groups, filled)
-                           if whole or f >= 0.9 * filled.mean())
+                           if whole or f >= 0.99 * np.median(filled))
         for pattern, times in patterns.items():
             used = Counter(pattern)
             plan.append((times * repeats, dict(used)))

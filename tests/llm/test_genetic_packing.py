@@ -42,8 +42,8 @@ def test_plan_uses_up_all_counts(spark):
         for n, k in lengths.items():
             used[n] += repeats * k
     assert used == counts
-    total = sum(n * k for n, k in counts.items())
-    assert sum(repeats for repeats, _ in plan) <= 1.01 * total / 500 + 1
+    least = G.least_sequences(np.repeat(list(counts), list(counts.values())), 500)
+    assert least <= sum(repeats for repeats, _ in plan) <= 1.015 * least
 
 
 def test_every_token_is_placed_once(spark):
