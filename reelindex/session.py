@@ -57,7 +57,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run's outputs."""
     root = checkpoint_root(spark)
-    return _join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    return made_folder(_join(root, f"{name}-{uuid.uuid4().hex[:12]}"))
+
+
+_MADE: set = set()
+
+
+def made_folder(path: str) -> str:
+    """Note that ``path``, a new folder, belongs to this run; only such folders can be removed again."""
+    _MADE.add(path)
+    return path
+
+
+def remove_made(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that this run has made; returns whether it was there."""
+    if path not in _MADE:
+        raise ValueError(f"not a folder of this run: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _join(root: str, name: str) -> str:

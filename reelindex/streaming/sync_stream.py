@@ -35,14 +35,12 @@ from ..sources.targets import DocumentTarget
 class MoviesStream:
     """Film table and movies target of a streaming deployment under ``root``."""
 
-    def __init__(self, catalog: Catalog, root: str, buckets: int = 16):
+    def __init__(self, catalog: Catalog, root: str):
         spark = catalog.spark
         self.catalog = catalog
         self.root = root.rstrip("/")
-        self.films = DocumentTarget(spark, f"{self.root}/film_table", VERSION_SCHEMA, key="id",
-                                    buckets=buckets, order=VERSION_ORDER)
-        self.movies = DocumentTarget(spark, f"{self.root}/movies", schemas.MOVIES, key="id",
-                                     buckets=buckets)
+        self.films = DocumentTarget(spark, f"{self.root}/film_table", VERSION_SCHEMA, key="id", order=VERSION_ORDER)
+        self.movies = DocumentTarget(spark, f"{self.root}/movies", schemas.MOVIES, key="id")
         self.checkpoint = f"{self.root}/_progress"
 
     def initialise(self) -> None:
@@ -93,7 +91,7 @@ class RequestsStream:
 
     ORDER = ("_sent_at", "_request_id")
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.targets = {}
@@ -102,9 +100,9 @@ class RequestsStream:
                 T.StructField("_sent_at", T.TimestampType()),
                 T.StructField("_request_id", T.LongType())])
             self.targets[index] = DocumentTarget(spark, f"{self.root}/{index}", schema,
-                                                 key="doc_id", buckets=buckets, order=self.ORDER)
+                                                 key="doc_id", order=self.ORDER)
         self.quarantine = DocumentTarget(spark, f"{self.root}/quarantine", QUARANTINE_SCHEMA,
-                                         key="request_id", buckets=buckets)
+                                         key="request_id")
         self.checkpoint = f"{self.root}/_progress"
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:

@@ -13,6 +13,7 @@ from reelindex.operators import paging
 from reelindex.operators.reports import TERM_SCHEMA
 from reelindex.plans import repair, sync
 from reelindex.plans.catalogue import open_catalog
+from reelindex.session import remove_made
 from reelindex.sources.targets import DocumentTarget
 from reelindex.streaming.sync_stream import MoviesStream
 
@@ -36,8 +37,8 @@ def genres(spark, *rows):
     return spark.createDataFrame(list(rows), schemas.GENRE_DOC)
 
 
-def test_stop_between_data_and_manifest(spark, monkeypatch):
-    target = DocumentTarget(spark, folder("t"), schemas.GENRE_DOC, buckets=2)
+def test_stop_between_data_and_version(spark, monkeypatch):
+    target = DocumentTarget(spark, folder("t"), schemas.GENRE_DOC)
     target.upsert(genres(spark, ("a", "old")))
     with monkeypatch.context() as patch:
         patch.setattr(target, "_publish", stop)
@@ -48,25 +49,29 @@ def test_stop_between_data_and_manifest(spark, monkeypatch):
     assert spark_rows(target.read()) == spark_rows(genres(spark, ("a", "new"), ("b", "B")))
 
 
-def test_buckets_belong_to_the_target_and_have_several_writers(spark):
-    target = DocumentTarget(spark, folder("t"), schemas.GENRE_DOC, buckets=2)
-    # A partition is split between the tasks that fed it, so these must not be merged first.
-    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    before = {key: spark.conf.get(key) for key in settings}
-    rows = spark.range(20_000).selectExpr("cast(id as string) id", "sha2(cast(id as string), 256) name")
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        target.upsert(rows)
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-    assert len(target.read().inputFiles()) > 4
-    reopened = DocumentTarget(spark, target.root, schemas.GENRE_DOC, buckets=7)
-    reopened.upsert(genres(spark, *((str(i), "new") for i in range(50))))
-    assert reopened.buckets == 2 and reopened.read().count() == 20_000
-    assert reopened.read().where("name = 'new'").count() == 50
+def test_small_upserts_leave_the_whole_table_alone(spark):
+    target = DocumentTarget(spark, folder("t"), schemas.GENRE_DOC)
+    rows = spark.range(2000).selectExpr("cast(id as string) id", "'old' name")
+    assert target.upsert(rows) == 2000
+    whole = set(target.read().inputFiles())
+    for first in (0, 25):
+        target.upsert(genres(spark, *((str(i), f"new {first}") for i in range(first, first + 50))))
+    target.delete(genres(spark, ("3", None), ("1999", None), ("unknown", None)))
+    names = {r["id"]: r["name"] for r in target.read().collect()}
+    assert whole < set(target.read().inputFiles())
+    assert len(names) == 1998 and names["24"] == "new 0" and names["25"] == names["74"] == "new 25"
+    assert names["75"] == "old" and "3" not in names
+    target.upsert(genres(spark, ("3", "back"), *((str(i), "many") for i in range(100, 900))))
+    assert not whole & set(target.read().inputFiles())
+    reopened = DocumentTarget(spark, target.root, schemas.GENRE_DOC)
+    assert reopened.read().count() == 1999 and reopened.read().where("name = 'many'").count() == 800
+    assert target.remove_superseded() > 3 and target.remove_superseded() == 0
+    assert reopened.read().count() == 1999
+
+
+def test_only_folders_of_this_run_are_removed(spark):
+    with pytest.raises(ValueError):
+        remove_made(spark, folder("other"))
 
 
 def test_changed_document_loses_its_old_terms(spark):
@@ -78,7 +83,7 @@ def test_changed_document_loses_its_old_terms(spark):
 
 def test_row_that_changes_during_a_load_arrives_in_the_next_cycle(spark, monkeypatch):
     first, later = write_catalog(spark), open_catalog(spark, write_catalog(spark))
-    targets = sync.Targets(spark, folder("late"), buckets=2)
+    targets = sync.Targets(spark, folder("late"))
     catalog = open_catalog(spark, first)
     read = sync.next_cursors
 
@@ -98,7 +103,7 @@ def test_row_that_changes_during_a_load_arrives_in_the_next_cycle(spark, monkeyp
 
 def test_cycle_over_an_older_catalogue_writes_the_changes(spark):
     catalog = open_catalog(spark, write_catalog(spark, state=cursors(dt.datetime(2021, 6, 2))))
-    targets = sync.Targets(spark, folder("old"), buckets=2)
+    targets = sync.Targets(spark, folder("old"))
     sync.full_load(catalog, targets, "genre")
     assert repair.drift(catalog, targets).where("index_name = 'genre'").count() == 0
     right = spark_rows(targets.genre.read())
@@ -113,13 +118,13 @@ def test_cycle_over_an_older_catalogue_writes_the_changes(spark):
 def test_stream_stopped_while_seeding(spark, monkeypatch):
     catalog = open_catalog(spark, write_catalog(spark))
     root = folder("seed")
-    stream = MoviesStream(catalog, root, buckets=2)
+    stream = MoviesStream(catalog, root)
     monkeypatch.setattr(stream.movies, "upsert", stop)
     with pytest.raises(Stopped):
         stream.initialise()
-    again = MoviesStream(catalog, root, buckets=2)
+    again = MoviesStream(catalog, root)
     again.initialise()
-    whole = sync.Targets(spark, folder("whole"), buckets=2)
+    whole = sync.Targets(spark, folder("whole"))
     sync.full_load(catalog, whole, "movies")
     assert again.movies.read().count() > 0
     assert spark_rows(again.movies.read()) == spark_rows(whole.movies.read())

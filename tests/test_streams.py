@@ -38,7 +38,7 @@ def test_movies_stream_restart_equals_batch(spark):
     parts = split_into_files(feed, staging, 4, "arrived_at")
     live = tempfile.mkdtemp(prefix="live-")
     root = tempfile.mkdtemp(prefix="stream-")
-    stream = MoviesStream(catalog, root, buckets=4)
+    stream = MoviesStream(catalog, root)
     # First run sees two files, in two micro-batches.
     for p in parts[:2]:
         os.rename(p, os.path.join(live, os.path.basename(p)))
@@ -48,7 +48,7 @@ def test_movies_stream_restart_equals_batch(spark):
     for p in parts[2:]:
         os.rename(p, os.path.join(live, os.path.basename(p)))
     shutil.copytree(os.path.join(live, "part01"), os.path.join(live, "part99"))
-    run_to_end(MoviesStream(catalog, root, buckets=4).start(live + "/*", max_files=1))
+    run_to_end(MoviesStream(catalog, root).start(live + "/*", max_files=1))
     merged = merge_film_versions(film_versions(catalog.film_work(), feed))
     expected = D.movie_documents(D.with_timestamp(merged), catalog.person_film_work(), catalog.person(),
                                  catalog.genre_film_work(), catalog.genre())
@@ -64,10 +64,10 @@ def test_requests_stream_equals_batch_conformance(spark):
     live = tempfile.mkdtemp(prefix="live-")
     root = tempfile.mkdtemp(prefix="rstream-")
     os.rename(parts[0], os.path.join(live, "a"))
-    run_to_end(RequestsStream(spark, root, buckets=4).start(live + "/*"))
+    run_to_end(RequestsStream(spark, root).start(live + "/*"))
     os.rename(parts[1], os.path.join(live, "b"))
     os.rename(parts[2], os.path.join(live, "c"))
-    stream = RequestsStream(spark, root, buckets=4)
+    stream = RequestsStream(spark, root)
     run_to_end(stream.start(live + "/*", max_files=1))
     classified = classify_requests(requests)
     for index in ("movies", "person", "genre"):

@@ -18,7 +18,7 @@ from .edge_catalog import cursors, write_catalog
 
 def test_upsert_replaces_whole_documents_and_replays_cleanly(spark):
     schema = schemas.GENRE_DOC
-    t = DocumentTarget(spark, tempfile.mkdtemp(prefix="t-"), schema, buckets=4)
+    t = DocumentTarget(spark, tempfile.mkdtemp(prefix="t-"), schema)
     t.create_if_absent()
     assert t.read().count() == 0
     first = spark.createDataFrame([("a", "A"), ("b", "B"), ("c", None)], schema)
@@ -27,7 +27,7 @@ def test_upsert_replaces_whole_documents_and_replays_cleanly(spark):
     t.upsert(second)
     t.upsert(second)
     assert sorted(tuple(r) for r in t.read().collect()) == [("a", "A"), ("b", "B2"), ("c", None), ("d", "D")]
-    reopened = DocumentTarget(spark, t.root, schema, buckets=4)
+    reopened = DocumentTarget(spark, t.root, schema)
     assert reopened.read().count() == 4
 
 
@@ -53,14 +53,14 @@ def test_incremental_sync_converges_to_full_rebuild(spark):
     """Start from the stored cursors, sync, then compare with a full load."""
     folder = write_catalog(spark, state=cursors(dt.datetime(2021, 6, 2)))
     catalog = open_catalog(spark, folder)
-    base = Targets(spark, tempfile.mkdtemp(prefix="inc-"), buckets=4)
+    base = Targets(spark, tempfile.mkdtemp(prefix="inc-"))
     # The state before the cycle: documents as a full load would have made them.
     for index in ("movies", "person", "genre"):
         full_load(catalog, base, index)
     base.cursors.commit(spark.createDataFrame(cursors(dt.datetime(2021, 6, 2)), schemas.SYNC_STATE))
     written = sync_cycle(catalog, base)
     assert written == {"movies": 3, "person": 1, "genre": 1}
-    fresh = Targets(spark, tempfile.mkdtemp(prefix="full-"), buckets=4)
+    fresh = Targets(spark, tempfile.mkdtemp(prefix="full-"))
     for index in ("movies", "person", "genre"):
         full_load(catalog, fresh, index)
         assert spark_rows(base.index(index).read()) == spark_rows(fresh.index(index).read())
@@ -72,7 +72,7 @@ def test_incremental_sync_converges_to_full_rebuild(spark):
 def test_stop_before_commit_repeats_the_delta(spark):
     folder = write_catalog(spark, state=cursors(dt.datetime(2021, 6, 2)))
     catalog = open_catalog(spark, folder)
-    targets = Targets(spark, tempfile.mkdtemp(prefix="crash-"), buckets=4)
+    targets = Targets(spark, tempfile.mkdtemp(prefix="crash-"))
     targets.create_all()
     # Load without committing cursors, as a stop between load and commit would.
     from reelindex.plans.sync import load_cursors, movies_delta_documents
