@@ -96,18 +96,19 @@ def vocabulary_variants(vocab: DataFrame) -> DataFrame:
     return deletion_variants(vocab.select("field", "term"), "term", max_dels)
 
 
-def expand_terms(qterms: DataFrame, vocab: DataFrame, max_expansions: int = MAX_EXPANSIONS,
-                 vocab_variants: DataFrame | None = None) -> DataFrame:
-    """``qterm, field, term, edits``: the expansions of each distinct query term.
+def terms_within_budget(qterms: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``qterm, field, term, edits``: all vocabulary terms within each distinct query term's budget.
 
-    ``qterms`` has a ``qterm`` column; ``vocab`` is ``field, term``.
+    ``qterms`` has a ``qterm`` column; ``vocab`` is ``field, term``. Terms of a
+    length that no query term reaches are dropped before variants are made.
     """
     distinct_q = qterms.select("qterm").distinct().withColumn(
         "qbudget", budget(F.char_length("qterm")))
     q_variants = deletion_variants(distinct_q, "qterm", F.col("qbudget")).withColumnRenamed(
         "dels", "qdels")
-    if vocab_variants is None:
-        vocab_variants = vocabulary_variants(vocab)
+    reached = distinct_q.select(F.char_length("qterm").alias("n"), "qbudget").distinct().select(
+        F.explode(F.sequence(F.col("n") - F.col("qbudget"), F.col("n") + F.col("qbudget"))).alias("n")).distinct()
+    vocab_variants = vocabulary_variants(vocab.join(reached, F.char_length("term") == F.col("n"), "left_semi"))
     candidates = (
         q_variants.join(vocab_variants, "variant")
         .where((F.col("dels") <= F.col("qbudget"))
@@ -115,12 +116,28 @@ def expand_terms(qterms: DataFrame, vocab: DataFrame, max_expansions: int = MAX_
         .select("qterm", "qbudget", "field", "term")
         .distinct()
     )
-    scored = (candidates.withColumn("edits", osa_distance_udf(F.col("qterm"), F.col("term")))
-              .where(F.col("edits") <= F.col("qbudget")))
+    return (candidates.withColumn("edits", osa_distance_udf(F.col("qterm"), F.col("term")).cast("int"))
+            .where(F.col("edits") <= F.col("qbudget")).drop("qbudget"))
+
+
+def expand_terms(qterms: DataFrame, vocab: DataFrame, max_expansions: int = MAX_EXPANSIONS) -> DataFrame:
+    """``qterm, field, term, edits``: the best ``max_expansions`` terms for each distinct query term and field."""
     best = Window.partitionBy("qterm", "field").orderBy("edits", "term")
-    return (scored.withColumn("_rn", F.row_number().over(best))
-            .where(F.col("_rn") <= max_expansions)
-            .select("qterm", "field", "term", F.col("edits").cast("int").alias("edits")))
+    return (terms_within_budget(qterms, vocab).withColumn("_rn", F.row_number().over(best))
+            .where(F.col("_rn") <= max_expansions).drop("_rn"))
+
+
+def suggested_terms(words: DataFrame, known: DataFrame) -> DataFrame:
+    """``word, suggestion, edits``: the nearest known term within the budget of each of ``words``, if any.
+
+    ``known`` is ``term, docs``. Of equally near terms the one in most
+    documents is taken, then the first in code-point order.
+    """
+    near = terms_within_budget(words.select(F.col("word").alias("qterm")),
+                               known.select(F.lit("").alias("field"), "term")).join(known, "term")
+    return near.groupBy(F.col("qterm").alias("word")).agg(
+        F.min(F.struct("edits", (-F.col("docs")).alias("docs"), "term")).alias("best")).select(
+            "word", F.col("best.term").alias("suggestion"), "best.edits")
 
 
 def exact_expansions(qterms: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -200,6 +217,12 @@ def all_fields_matches(queries: DataFrame, qterms: DataFrame, docs: DataFrame,
     term_hits = field_terms.select(key, "term").distinct().join(
         q.withColumnRenamed("qterm", "term"), "term"
     ).groupBy("qid", key).agg(F.countDistinct("term").cast("int").alias("matched_terms"))
+    return (exact_matches(queries, docs, key).join(term_hits, ["qid", key], "full")
+            .select("qid", key, F.coalesce("matched_terms", F.lit(0)).cast("int").alias("matched_terms")))
+
+
+def exact_matches(queries: DataFrame, docs: DataFrame, key: str = "id") -> DataFrame:
+    """``qid, key``: the text equals the document's id or title, or as a decimal number its rating."""
     texts = queries.select("qid", "text").where(F.col("text").isNotNull())
     by_id = docs.select(key).join(texts.withColumnRenamed("text", key), key).select("qid", key)
     by_title = docs.select(key, "title").join(
@@ -207,9 +230,7 @@ def all_fields_matches(queries: DataFrame, qterms: DataFrame, docs: DataFrame,
     numeric = texts.where(F.col("text").rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")).select(
         "qid", F.col("text").cast("double").alias("imdb_rating"))
     by_rating = docs.select(key, "imdb_rating").join(numeric, "imdb_rating").select("qid", key)
-    exact = by_id.unionByName(by_title).unionByName(by_rating).distinct()
-    return (exact.join(term_hits, ["qid", key], "full")
-            .select("qid", key, F.coalesce("matched_terms", F.lit(0)).cast("int").alias("matched_terms")))
+    return by_id.unionByName(by_title).unionByName(by_rating).distinct()
 
 
 def nested_matches(clauses: DataFrame, terms: DataFrame, field: str = "actors.name",

@@ -270,6 +270,19 @@ def lookup_key_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
         "query_id", "canonical", F.coalesce("_hit", F.lit(False)).alias("found"))
 
 
+def suggest_spelling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A known word for every word of the logged text searches that no film document holds."""
+    catalog = open_catalog(spark, source_dir)
+    known = A.remove_stopwords(A.tokenize(A.field_values(MovieIndex(catalog).docs()))).groupBy(
+        F.col("token").alias("term")).agg(F.countDistinct("id").alias("docs")).checkpoint()
+    asked = _log(catalog).where(F.col("kind").isin("fuzzy", "all_fields")).select(
+        F.explode(F.array_distinct(A.token_array(F.col("query_text")))).alias("word"))
+    unknown = (A.remove_stopwords(asked, "word").groupBy("word").agg(F.count("*").alias("searches"))
+               .join(known.select(F.col("term").alias("word")), "word", "left_anti").checkpoint())
+    return unknown.join(S.suggested_terms(unknown, known), "word", "left").select(
+        "word", "searches", "suggestion", "edits")
+
+
 def facet_of_search_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per logged fuzzy search, its matching films per genre name (top 100)."""
     catalog = open_catalog(spark, source_dir)

@@ -76,6 +76,26 @@ DOCUMENTS = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
+# Past versions of films, with the links they had, and former names of people and genres.
+FILM_WORK_HISTORY = T.StructType([
+    T.StructField("version_id", T.LongType()),
+    *FILM_WORK.fields,
+    T.StructField("credits", T.ArrayType(T.StructType([
+        T.StructField("person_id", T.StringType()), T.StructField("role", T.StringType())]))),
+    T.StructField("genre_ids", T.ArrayType(T.StringType())),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()),
+])
+
+NAME_HISTORY = T.StructType([
+    T.StructField("version_id", T.LongType()),
+    T.StructField("entity", T.StringType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()),
+])
+
 TABLES = {
     "film_work": FILM_WORK,
     "person": PERSON,
@@ -87,6 +107,8 @@ TABLES = {
     "index_requests": INDEX_REQUESTS,
     "search_log": SEARCH_LOG,
     "documents": DOCUMENTS,
+    "film_work_history": FILM_WORK_HISTORY,
+    "name_history": NAME_HISTORY,
 }
 
 # A link to another document: {id, name}, id first.

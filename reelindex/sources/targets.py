@@ -39,6 +39,7 @@ class Versions:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._own: list[int] = []
 
     def _log(self) -> DataFrame | None:
         try:
@@ -69,8 +70,17 @@ class Versions:
         table.coalesce(1).withColumn("version", F.lit(version)).write.mode("append").partitionBy(
             "version").parquet(self.root)
         made_folder(f"{self.root}/version={version}")
+        self._own.append(version)
         return version
 
+    def remove_older(self) -> int:
+        """Free the versions before the newest that this object has stored; returns their number."""
+        removed = 0
+        while len(self._own) > 1:
+            removed += remove_made(self.spark, f"{self.root}/version={self._own[0]}")
+            self._own.pop(0)
+        return removed
+
 
 class CursorStore(Versions):
     """The sync cursors (``key, watermark``); older versions stay for audit and rollback."""
@@ -103,10 +113,9 @@ class DocumentTarget:
         table = self.spark.range(1).select(
             F.lit(whole).cast("string").alias("whole"), F.lit(changes).cast("string").alias("changes"),
             F.lit(whole_rows).cast("long").alias("whole_rows"), F.lit(changed_rows).cast("long").alias("changed_rows"))
-        version = self.versions.commit(table, 0 if before is None else before["version"] + 1)
+        self.versions.commit(table, 0 if before is None else before["version"] + 1)
         if before is not None:
             self._superseded += [p for p in (before["whole"], before["changes"]) if p not in (None, whole, changes)]
-            self._superseded.append(f"{self.versions.root}/version={version - 1}")
 
     def _write(self, table: DataFrame) -> str:
         path = made_folder(f"{self.root}/tables/{uuid.uuid4().hex}")
@@ -203,7 +212,7 @@ class DocumentTarget:
         Current documents stay readable at every moment. Readers that still use
         an older version must have finished. Folders of other runs are never touched.
         """
-        removed = 0
+        removed = self.versions.remove_older()
         while self._superseded:
             removed += remove_made(self.spark, self._superseded[0])
             self._superseded.pop(0)
