@@ -9,6 +9,7 @@ single apostrophe or period standing between two such runs.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import pandas as pd
@@ -43,6 +44,9 @@ RUSSIAN_STOP_WORDS = (
     "им более всегда конечно всю между"
 ).split()
 
+_ENGLISH_STOPS, _RUSSIAN_STOPS = frozenset(ENGLISH_STOP_WORDS), frozenset(RUSSIAN_STOP_WORDS)
+_POSSESSIVE = re.compile(r"['’＇]s\Z")
+
 CYRILLIC = r"\p{IsCyrillic}"
 
 
@@ -65,16 +69,19 @@ def russian_stem_udf(tokens: pd.Series) -> pd.Series:
     return tokens.map(_russian_if_cyrillic, na_action="ignore")
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def english_stem_arrays(token_lists: pd.Series) -> pd.Series:
-    """Porter stems of a batch of token arrays, element by element."""
-    return token_lists.map(lambda ts: [porter_stem(t) for t in ts], na_action="ignore")
+@lru_cache(maxsize=1 << 18)
+def analysed(token: str) -> str | None:
+    """The term of a lower-case token, or None for a stop word."""
+    if token in _ENGLISH_STOPS:
+        return None
+    term = _POSSESSIVE.sub("", porter_stem(token))
+    return None if term in _RUSSIAN_STOPS else _russian_if_cyrillic(term)
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def russian_stem_arrays(token_lists: pd.Series) -> pd.Series:
-    """Snowball Russian stems of a batch of token arrays; non-Cyrillic tokens pass."""
-    return token_lists.map(lambda ts: [_russian_if_cyrillic(t) for t in ts], na_action="ignore")
+def analysed_arrays(token_lists: pd.Series) -> pd.Series:
+    """The terms of a batch of token arrays, in one pass over each."""
+    return token_lists.map(lambda ts: [term for t in ts if (term := analysed(t)) is not None], na_action="ignore")
 
 
 def edit_budget(length: int) -> int:

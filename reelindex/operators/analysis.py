@@ -4,11 +4,9 @@
                      a single explode over all fields, one pass over the rows.
 ``tokenize``       - tokens with their 0-based positions (JVM regex + lower).
 ``analyzed_terms`` - the full analysis of each value as an array of terms.
-                     Stop-word filters and the possessive rule are JVM array
-                     functions; the two stemmers run on whole arrays in Arrow
-                     batches with a per-worker memo, so a value is analysed in
-                     the task that read it and each distinct token is stemmed
-                     once per Python worker.
+                     Tokens are found by Spark; the rest is one Arrow-batched
+                     pass with a per-worker memo, so each distinct token is
+                     analysed once per Python worker.
 ``term_table``     - ``(id, field, element, term, tf)``, the indexed terms.
 ``field_lengths``  - terms per (id, field): the length statistic of ranking.
 """
@@ -22,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import (ENGLISH_STOP_WORDS, POSSESSIVE_PATTERN, RUSSIAN_STOP_WORDS,
-                              TOKEN_PATTERN, english_stem, english_stem_arrays,
-                              russian_stem_arrays, russian_stem_udf)
+                              TOKEN_PATTERN, analysed_arrays, english_stem, russian_stem_udf)
 
 # Text fields of a movies document; dotted names are fields of nested objects.
 MOVIE_TEXT_FIELDS = ("title", "description", "director", "actors_names", "writers_names",
@@ -108,12 +105,7 @@ def analyze_tokens(tokens: Column) -> Column:
     Order: English stop words, Porter stem, possessive, Russian stop words,
     Russian stem. Dropped tokens leave no gap in the result.
     """
-    english = list(ENGLISH_STOP_WORDS)
-    russian = list(RUSSIAN_STOP_WORDS)
-    kept = F.filter(tokens, lambda t: ~t.isin(english))
-    stemmed = F.transform(english_stem_arrays(kept), lambda t: F.regexp_replace(t, POSSESSIVE_PATTERN, ""))
-    kept = F.filter(stemmed, lambda t: ~t.isin(russian))
-    return russian_stem_arrays(kept)
+    return analysed_arrays(tokens)
 
 
 def analyzed_terms(text: Column) -> Column:

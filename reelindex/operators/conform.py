@@ -229,6 +229,13 @@ def _convert(v: Column, kind):
     return _object_list(v, kind)
 
 
+def _with_quoted_numbers(body: Column) -> Column:
+    """JSON text with every number as a string, which keeps the number as it was written."""
+    pieces = F.regexp_extract_all(body, F.lit(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"]++'), 0)
+    return F.array_join(F.transform(pieces, lambda p: F.when(p.startswith('"'), p).otherwise(
+        F.regexp_replace(p, r"-?[0-9][0-9.eE+-]*+", '"$0"'))), "")
+
+
 REF_FIELDS = {"id": TEXT, "name": TEXT}
 
 # The declared layouts of the three indexes, as field kinds.
@@ -254,6 +261,10 @@ def conform_requests(requests: DataFrame, index: str) -> DataFrame:
     parsed = requests.withColumn("_v", F.try_parse_json(F.col("body")))
     v = F.col("_v")
     converted = {name: _convert(_field(v, name), kind) for name, kind in layout.items()}
+    # Text fields take a number as it is written, which the parsed value does not keep.
+    written = F.try_parse_json(_with_quoted_numbers(F.col("body")))
+    texts = {name: _convert(_field(F.col("_w"), name), kind)[0] for name, kind in layout.items() if kind != RATING}
+    parsed = parsed.withColumn("_w", written)
     undeclared = _has_undeclared(v, list(layout))
     bad = F.lit(False)
     for name, (_, und, b) in converted.items():
@@ -267,7 +278,7 @@ def conform_requests(requests: DataFrame, index: str) -> DataFrame:
               .when(bad, F.lit("bad_value")))
     doc_cols = []
     for f in schema.fields:
-        value = converted[f.name][0]
+        value = texts[f.name] if f.name in texts else converted[f.name][0]
         if isinstance(f.dataType, T.ArrayType):
             value = F.coalesce(value, F.array().cast(f.dataType))
         doc_cols.append(value.cast(f.dataType).alias(f.name))

@@ -8,10 +8,13 @@ restart continues, so pages and position can't disagree.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import complete_folders
 from .changes import TS_FORMAT, ts_literal
 from .ranking import ordered_positions
 
@@ -23,30 +26,25 @@ PAGE_SCHEMA = T.StructType([
 ])
 
 
-def _read(spark, path, schema):
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(1).collect()
-        return df
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+def _read(spark, root: str) -> DataFrame | None:
+    """The pages of all finished chunks."""
+    chunks = complete_folders(spark, f"{root}/pages/*")
+    return spark.read.schema(PAGE_SCHEMA).parquet(*chunks) if chunks else None
 
 
 def drain_pages(changed: DataFrame, root: str, page_size: int = 100,
                 pages_per_commit: int | None = None) -> DataFrame:
     """Every changed row once: ``page, position, id, modified``.
 
-    Pages are stored under ``root/pages``; calling again with the same
-    ``root`` resumes after the last stored page and, once the feed is drained,
-    only reads back.
+    Each chunk of pages is stored in its own folder under ``root/pages`` and
+    counts once it is finished, so a stop leaves no part of one. Calling again
+    with the same ``root`` resumes after the last stored page and, once the
+    feed is drained, only reads back.
     """
     spark = changed.sparkSession
-    path = f"{root}/pages"
     rows = changed.select("id", "modified")
     while True:
-        stored = _read(spark, path, PAGE_SCHEMA)
+        stored = _read(spark, root)
         last = None if stored is None else stored.orderBy(F.desc("page"), F.desc("position")).select(
             "page", "id", F.date_format("modified", TS_FORMAT).alias("modified")).first()
         remaining = rows
@@ -63,8 +61,8 @@ def drain_pages(changed: DataFrame, root: str, page_size: int = 100,
             "id", "modified").checkpoint(eager=True)
         if chunk.isEmpty():
             break
-        chunk.write.mode("append").parquet(path)
+        chunk.write.parquet(f"{root}/pages/{uuid.uuid4().hex}")
         if pages_per_commit is None:
             break
-    result = _read(spark, path, PAGE_SCHEMA)
+    result = _read(spark, root)
     return result if result is not None else spark.createDataFrame([], PAGE_SCHEMA)

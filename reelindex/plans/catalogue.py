@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +26,12 @@ class MovieIndex:
     """The movies documents of a catalogue and their analysed text.
 
     Each piece is built lazily once per job, so a job that needs the term
-    table and the field lengths analyses the text once.
+    table and the field lengths analyses the text once. ``fields`` limits the
+    analysis to the fields a search looks at.
     """
 
     catalog: Catalog
+    fields: Sequence[str] = A.MOVIE_TEXT_FIELDS
     _docs: DataFrame | None = field(default=None, init=False)
     _analysed: DataFrame | None = field(default=None, init=False)
     _terms: DataFrame | None = field(default=None, init=False)
@@ -43,7 +46,7 @@ class MovieIndex:
     def analysed(self) -> DataFrame:
         """``id, field, element, value, terms`` (materialised once)."""
         if self._analysed is None:
-            self._analysed = A.with_terms(A.field_values(self.docs())).checkpoint(eager=True)
+            self._analysed = A.with_terms(A.field_values(self.docs(), self.fields)).checkpoint(eager=True)
         return self._analysed
 
     def terms(self) -> DataFrame:

@@ -21,6 +21,7 @@ from ..operators import reports as R
 from ..operators import search as S
 from ..operators.conform import classify_requests, latest_accepted
 from ..operators.ranking import ordered_positions
+from ..session import shuffle_partitions
 from ..sources.targets import DocumentTarget
 from .catalogue import MovieIndex, open_catalog
 from .sync import Targets, full_load, load_cursors, month_bounds, next_cursors, sync_cycle
@@ -374,7 +375,7 @@ def name_index_terms(spark: SparkSession, source_dir: str) -> DataFrame:
 def documents_term_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The prose corpus analysed into ``doc_id, term, tf, length``."""
     c = open_catalog(spark, source_dir)
-    return A.corpus_term_table(c.table("documents"))
+    return A.corpus_term_table(c.table("documents"), partitions=shuffle_partitions(spark))
 
 
 def approx_vocabulary_size(spark: SparkSession, source_dir: str) -> DataFrame:

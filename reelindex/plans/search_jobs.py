@@ -17,6 +17,7 @@ from ..operators import analysis as A
 from ..operators import documents as D
 from ..operators import search as S
 from ..operators.ranking import ordered_positions
+from ..session import shuffle_partitions
 from .catalogue import MovieIndex, open_catalog
 from .jobs import ALL_FIELDS_TEXT, DOCUMENTS_TEXT, FUZZY_TEXT, GENRE_NAME
 
@@ -48,14 +49,14 @@ def _fuzzy_setup(index: MovieIndex, queries: DataFrame):
 
 def fuzzy_multi_match(spark: SparkSession, source_dir: str, text: str = FUZZY_TEXT) -> DataFrame:
     """Movies documents matching ``text`` within the typo budget: ``id, best_edits``."""
-    index = MovieIndex(open_catalog(spark, source_dir))
+    index = MovieIndex(open_catalog(spark, source_dir), A.FUZZY_FIELDS)
     qterms, expansions = _fuzzy_setup(index, S.query_table(spark, text))
     return S.fuzzy_matches(qterms, expansions, index.fuzzy_terms()).select("id", "best_edits")
 
 
 def rank_bm25_top10(spark: SparkSession, source_dir: str, text: str = FUZZY_TEXT) -> DataFrame:
     """The ten best fuzzy matches of ``text`` by BM25: ``rank, id, score``."""
-    index = MovieIndex(open_catalog(spark, source_dir))
+    index = MovieIndex(open_catalog(spark, source_dir), A.FUZZY_FIELDS)
     qterms, expansions = _fuzzy_setup(index, S.query_table(spark, text))
     scores = S.bm25_scores(qterms, expansions, index.fuzzy_terms(), index.fuzzy_lengths())
     return S.top_hits(scores, 10).select("rank", "id", "score")
@@ -64,7 +65,7 @@ def rank_bm25_top10(spark: SparkSession, source_dir: str, text: str = FUZZY_TEXT
 def search_all_fields(spark: SparkSession, source_dir: str, text: str = ALL_FIELDS_TEXT) -> DataFrame:
     """Documents with any term of ``text`` in a non-nested field, or an exact
     id, title or rating match: ``id, matched_terms``."""
-    index = MovieIndex(open_catalog(spark, source_dir))
+    index = MovieIndex(open_catalog(spark, source_dir), A.FLAT_TEXT_FIELDS)
     queries = S.query_table(spark, text)
     flat = index.terms().where(F.col("field").isin(list(A.FLAT_TEXT_FIELDS)))
     return S.all_fields_matches(queries, S.query_terms(queries), index.docs(), flat).select(
@@ -77,7 +78,7 @@ def nested_actor_match(spark: SparkSession, source_dir: str, clauses=None) -> Da
     Default clauses: the most asked nested-actor query of the log.
     """
     catalog = open_catalog(spark, source_dir)
-    index = MovieIndex(catalog)
+    index = MovieIndex(catalog, ("actors.name",))
     if clauses is None:
         clauses = [most_asked(catalog, "nested_actor") or ""]
     table = spark.createDataFrame([(0, i, c) for i, c in enumerate(clauses)],
@@ -141,15 +142,15 @@ def genre_name_lookup(spark: SparkSession, source_dir: str, value: str = GENRE_N
 # The prose corpus
 # --------------------------------------------------------------------------
 
-def _corpus(catalog):
-    terms = A.corpus_term_table(catalog.table("documents")).withColumn(
+def _corpus(spark, catalog):
+    terms = A.corpus_term_table(catalog.table("documents"), partitions=shuffle_partitions(spark)).withColumn(
         "field", F.lit("text")).checkpoint(eager=True)
     return terms
 
 
 def documents_fuzzy_search(spark: SparkSession, source_dir: str, text: str = DOCUMENTS_TEXT) -> DataFrame:
     """Corpus documents holding an expansion of a term of ``text``: ``doc_id, best_edits``."""
-    terms = _corpus(open_catalog(spark, source_dir))
+    terms = _corpus(spark, open_catalog(spark, source_dir))
     qterms = S.query_terms(S.query_table(spark, text))
     expansions = S.expand_terms(qterms, A.vocabulary(terms))
     return S.fuzzy_matches(qterms, expansions, terms, key="doc_id").select("doc_id", "best_edits")
@@ -157,7 +158,7 @@ def documents_fuzzy_search(spark: SparkSession, source_dir: str, text: str = DOC
 
 def documents_ranked_search(spark: SparkSession, source_dir: str, text: str = DOCUMENTS_TEXT) -> DataFrame:
     """The ten corpus documents most relevant to ``text`` by BM25 (exact terms)."""
-    terms = _corpus(open_catalog(spark, source_dir))
+    terms = _corpus(spark, open_catalog(spark, source_dir))
     qterms = S.query_terms(S.query_table(spark, text))
     expansions = S.exact_expansions(qterms, A.vocabulary(terms))
     lengths = terms.select("doc_id", "field", "length").distinct()
@@ -184,7 +185,7 @@ def search_log_fuzzy_top10(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every logged fuzzy search, ranked: ``query_id, rank, id, score`` (page size
     from the log, 10 when null)."""
     catalog = open_catalog(spark, source_dir)
-    index = MovieIndex(catalog)
+    index = MovieIndex(catalog, A.FUZZY_FIELDS)
     rows = _log(catalog, "fuzzy").select("query_id", "query_text",
                                          F.coalesce("size", F.lit(10)).alias("k"))
     k_max = rows.agg(F.max("k")).collect()[0][0] or 10
@@ -286,7 +287,7 @@ def suggest_spelling(spark: SparkSession, source_dir: str) -> DataFrame:
 def facet_of_search_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per logged fuzzy search, its matching films per genre name (top 100)."""
     catalog = open_catalog(spark, source_dir)
-    index = MovieIndex(catalog)
+    index = MovieIndex(catalog, A.FUZZY_FIELDS)
     rows = _log(catalog, "fuzzy").select("query_id", "query_text")
     qterms, expansions = _fuzzy_setup(index, _distinct_texts(rows))
     matches = S.fuzzy_matches(qterms, expansions, index.fuzzy_terms())

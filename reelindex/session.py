@@ -60,6 +60,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return made_folder(_join(root, f"{name}-{uuid.uuid4().hex[:12]}"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for dealing out a table stored in few splits."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 _MADE: set = set()
 
 
@@ -83,6 +88,13 @@ def _join(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` that a Spark write has finished."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(str(f.getPath().getParent()) for f in found or [])
+
+
 _SHIPPED: set = set()
 
 

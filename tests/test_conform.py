@@ -69,3 +69,11 @@ def test_text_after_the_object_is_refused(spark):
     out = run(spark, [("genre", "a", body) for body in (
         good, good + " trailing", good + good, good + ",1", good + "]", f" {good}\n")])
     assert reasons(out) == dict.fromkeys(range(1, 5), "malformed_json")
+
+
+def test_numbers_in_text_fields_stay_as_written(spark):
+    out = run(spark, [("movies", "a", '{"id": 1.50, "title": 2e3, "imdb_rating": 7.50, "director": [1.0, "x 2.50"], '
+                                      '"actors": [{"id": -0.10, "name": "7.0 \\"8.0\\" 9.0"}], "description": true}')])
+    row = out["movies"].collect()[0]
+    assert (row["id"], row["title"], row["imdb_rating"], row["director"]) == ("1.50", "2e3", 7.5, ["1.0", "x 2.50"])
+    assert tuple(row["actors"][0]) == ("-0.10", '7.0 "8.0" 9.0') and row["description"] == "true"
