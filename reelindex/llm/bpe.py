@@ -20,7 +20,9 @@ from heapq import heapify, heappop, heappush
 import pandas as pd
 from pyspark.sql import DataFrame
 
-CACHED_CHUNKS = 400_000
+from .tokens import row_slices
+
+CACHED_CHARS = 20_000_000  # of ids and tokens kept for chunks already seen
 
 
 class PairIndexEncoder:
@@ -109,14 +111,15 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     tokens in the same way, as the tokenizer does that has no decoder of its own.
     """
     def run(batches):
-        encoder, known = PairIndexEncoder(tokenizer_json), {}
-        for batch in batches:
+        encoder, known, size = PairIndexEncoder(tokenizer_json), {}, 0
+        for batch in (part for whole in batches for part in row_slices(whole)):
             texts = [[c for c in re.split("[ \n]", t or "") if c] for t in batch["text"]]
-            if len(known) > CACHED_CHUNKS:
-                known.clear()
+            if size > CACHED_CHARS:
+                known, size = {}, 0
             new = list({c for chunks in texts for c in chunks if c not in known})
             for chunk, ids in zip(new, encoder.encode_chunks(new)):
                 known[chunk] = (len(ids), " ".join(map(str, ids)), " ".join([encoder.tokens[i] for i in ids]))
+                size += len(chunk) + len(known[chunk][1]) + len(known[chunk][2])
             rows = []
             for chunks in texts:
                 found = [f for c in chunks if (f := known[c])[0]]

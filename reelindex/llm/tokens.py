@@ -39,6 +39,14 @@ def slices(texts: Iterable[str | None], chars: int = SLICE_CHARS) -> Iterator[li
         yield part
 
 
+def row_slices(batch: pd.DataFrame, chars: int = SLICE_CHARS) -> Iterator[pd.DataFrame]:
+    """The rows of a batch in parts of about ``chars`` characters of their ``text``."""
+    at = 0
+    for part in slices(batch["text"], chars):
+        yield batch.iloc[at:at + len(part)]
+        at += len(part)
+
+
 def _library(tokenizer_json: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
