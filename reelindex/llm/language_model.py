@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from functools import lru_cache
+from typing import Iterator
 from urllib.parse import urlparse
 
 import numpy as np
@@ -26,10 +27,12 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir, ship_package
 from .elias_fano import load_array, load_sequence, save_array, save_sequence
+from .tokens import row_slices
 
 END = b"\n"
 DISCOUNT = 0.75
 SHARD_BYTES = 16_000_000
+PART_CHARS = 8_000_000  # text whose words are held in memory at once
 STEP = 16 / 65535  # of log10 probability, for codes from 0 to 65535
 
 
@@ -139,6 +142,16 @@ def shared_path(spark) -> str:
     return url.path
 
 
+def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all batches in parts of a bounded amount of text, or one longer text."""
+    return (part for batch in batches for part in row_slices(batch, PART_CHARS))
+
+
+def summed(counts: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key`` of a ``shard``, in the partition that the shard goes to."""
+    return counts.repartition("shard").groupBy("shard", key).agg(F.sum("n").alias("n"))
+
+
 def train(docs: DataFrame, shards: int | None = None) -> tuple[str, tuple[int, ...], int]:
     """Build the trie from ``text`` of ``docs``; returns the arguments of ``Trie``.
 
@@ -151,7 +164,7 @@ def train(docs: DataFrame, shards: int | None = None) -> tuple[str, tuple[int, .
     path = shared_path(spark)
 
     def count_words(batches):
-        for batch in batches:
+        for batch in parts(batches):
             hashes, ids, _ = tokens(batch["text"])
             yield pd.DataFrame({"shard": word_shard(hashes, shards), "hash": hashes.view(np.int64),
                                 "n": np.bincount(ids, minlength=len(hashes))})
@@ -164,7 +177,7 @@ def train(docs: DataFrame, shards: int | None = None) -> tuple[str, tuple[int, .
         save_array(f"{path}/words-{shard}-counts.npy", counts)
         return pd.DataFrame({"shard": [shard], "words": [len(hashes)], "n": [counts.sum()]})
 
-    stored = docs.select("text").mapInPandas(count_words, "shard long, hash long, n long").groupBy(
+    stored = summed(docs.select("text").mapInPandas(count_words, "shard long, hash long, n long"), "hash").groupBy(
         "shard").applyInPandas(store_words, "shard long, words long, n long").collect()
     sizes = {r["shard"]: r["words"] for r in stored}
     firsts = tuple(np.cumsum([0] + [sizes.get(s, 0) for s in range(shards)]).tolist())
@@ -173,7 +186,7 @@ def train(docs: DataFrame, shards: int | None = None) -> tuple[str, tuple[int, .
 
     def count_pairs(batches):
         trie = opened(*model)
-        for batch in batches:
+        for batch in parts(batches):
             hashes, ids, starts = tokens(batch["text"])
             known = trie.words(hashes)[0]
             end = trie.words(tokens([None])[0])[0]
@@ -205,7 +218,7 @@ def train(docs: DataFrame, shards: int | None = None) -> tuple[str, tuple[int, .
         return pd.DataFrame({"shard": [shard]})
 
     if vocabulary:
-        docs.select("text").mapInPandas(count_pairs, "shard long, pair long, n long").groupBy(
+        summed(docs.select("text").mapInPandas(count_pairs, "shard long, pair long, n long"), "pair").groupBy(
             "shard").applyInPandas(store_pairs, "shard long").collect()
     return model
 
@@ -218,9 +231,7 @@ def score(docs: DataFrame, model: tuple[str, tuple[int, ...], int]) -> DataFrame
     """
     def run(batches):
         trie = opened(*model)
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in parts(batches):
             hashes, ids, starts = tokens(batch["text"])
             known, counts = trie.words(hashes)
             base = np.log10((counts + 1) / (trie.total + trie.vocabulary + 1))
