@@ -7,7 +7,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import new_run_dir, ship_package
+from ..session import new_run_dir, remove_made, ship_package
 
 
 def words(text: Column) -> Column:
@@ -30,7 +30,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     ship_package(spark)
     path = new_run_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.staged_path = path
+    return table
+
+
+def dropped(*tables: DataFrame) -> None:
+    """Delete the files of ``staged`` tables that nothing reads any more."""
+    for table in tables:
+        remove_made(table.sparkSession, table.staged_path)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -55,11 +63,13 @@ def components(links: DataFrame) -> DataFrame:
             "b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = large.where("a <> b").distinct()
         low = smallest(large, "a", "b")
+        earlier = edges
         small = large.join(low, F.col("a") == F.col("u"))
         edges = staged(small.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             low.select(F.col("u").alias("a"), F.col("m").alias("b"))).where(
             "a <> b").distinct(), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        dropped(earlier)
         if state == before:
             break
         before = state

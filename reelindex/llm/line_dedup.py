@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import bind, components, staged
+from .common import bind, components, dropped, staged
 
 SHINGLE = 5  # so that one other character leaves lines of 49 characters or more alike
 BANDS = 7
@@ -88,16 +88,20 @@ def similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
         F.col("shared") >= similarity * (F.size("x") + F.size("y") - F.col("shared"))).select("a", "b")
 
 
-def with_hubs(members: DataFrame, similarity: float) -> DataFrame:
-    """``members`` (``key, id, copies, sketch``) of each key that several share, with their number ``n``.
+def with_hubs(members: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """``members`` (``key, id, copies``) of each key that several share, with their number ``n``.
 
-    ``hub`` is the most copied one, ``near_hub`` tells whether it may be similar.
+    ``hub`` is the most copied one, ``near_hub`` tells whether it may be
+    similar. The ``sketch`` of ``lines`` is added to the members left, so that
+    the search for shared keys moves no more than keys and ids.
     """
     most_copied = F.shiftleft("copies", 20) + F.pmod("id", F.lit(1 << 20))
     hubs = members.groupBy("key").agg(
-        F.max_by(F.struct("id", "sketch"), most_copied).alias("best"), F.count("*").alias("n")).where("n > 1")
-    return members.join(hubs, "key").withColumn("hub", F.col("best.id")).withColumn(
-        "near_hub", may_be_similar("sketch", "best.sketch", similarity)).drop("best")
+        F.max_by("id", most_copied).alias("hub"), F.count("*").alias("n")).where("n > 1")
+    sketches = lines.select("id", "sketch")
+    return members.join(hubs, "key").join(sketches, "id").join(
+        sketches.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub").withColumn(
+        "near_hub", may_be_similar("sketch", "hub_sketch", similarity)).drop("hub_sketch")
 
 
 def pairs_with_hubs(members: DataFrame) -> DataFrame:
@@ -152,16 +156,17 @@ def line_components(lines: DataFrame, texts: DataFrame, similarity: float = 0.8)
     of which similar lines always share one, and joined by hubs once more.
     """
     members = staged(with_hubs(lines.select(
-        "id", "copies", "sketch", F.explode("keys").alias("key")), similarity), "members")
+        "id", "copies", F.explode("keys").alias("key")), lines, similarity), "members")
     texts = staged(texts.dropDuplicates(["id"]).join(members.select("id").distinct(), "id", "left_semi"), "candidates")
     links = staged(similar(pairs_with_hubs(members), texts, similarity), "similar")
 
     parts = staged(with_parts(members, links), "parts")
+    dropped(members)
     links = links.unionByName(staged(similar(
         pairs_apart(parts.where(F.col("n") <= CROWD), similarity), texts, similarity), "similar"))
-    crowd = parts.where(F.col("n") > CROWD).select("id", "copies", "sketch").dropDuplicates(["id"])
+    crowd = parts.where(F.col("n") > CROWD).select("id", "copies").distinct()
     split = rare_shingles(texts.join(crowd, "id", "left_semi"), similarity).join(crowd, "id")
-    split = staged(with_hubs(split, similarity), "members")
+    split = staged(with_hubs(split, lines, similarity), "members")
     links = links.unionByName(staged(similar(pairs_with_hubs(split), texts, similarity), "similar"))
     # What follows the first shared shingle must suffice for the similarity.
     enough = f"least(x.size - x.at, y.size - y.at) + 1e-6 >= {similarity / (1 + similarity)!r}D * (x.size + y.size)"
@@ -175,9 +180,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Returns ``doc`` (id and text hash), ``line_no`` from 0, and ``kept``, the
     ``doc_id`` and ``line_no`` of the line that stays.
     """
+    # The text is hashed and split before its lines become rows, so that none of them carries the whole text.
     each = docs.where("text is not null").select(
-        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"),
-        F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(r"line rlike '[^ \\x09-\\x0D]'")
+        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), F.split("text", "\n").alias("lines")).select(
+        "doc", F.posexplode("lines").alias("line_no", "line")).where(r"line rlike '[^ \\x09-\\x0D]'")
     each = each.withColumn("id", F.xxhash64("line"))
     place = F.struct("doc.doc_id", "line_no", "doc.text_hash")
     # The texts stay behind here; only those of lines that share a band are needed again.

@@ -142,3 +142,11 @@ def test_one_other_character_in_a_short_line(spark):
     rows = line_dedup.repeated_lines(documents(spark, texts)).collect()
     found = {(r["doc"]["doc_id"], r["kept"]["doc_id"]) for r in rows}
     assert found <= {(i + 40, i) for i in range(40)} and len(found) >= 38
+
+
+def test_one_text_of_very_many_lines(spark):
+    text = "\n".join(f"line {i} {i * 7919 % 100003}" for i in range(100_000)) + "\nthe same long line\nthe same long line"
+    found = line_dedup.repeated_lines(documents(spark, [text, None, "the same long line"])).select(
+        "doc.doc_id", "line_no", "kept").collect()
+    assert {(r["doc_id"], r["line_no"]) for r in found} >= {(0, 100_001), (2, 0)}
+    assert all(tuple(r["kept"]) < (r["doc_id"], r["line_no"]) for r in found)
