@@ -307,3 +307,22 @@ def facet_of_matches(matches: DataFrame, docs: DataFrame, size: int = 100,
     w = Window.partitionBy("qid").orderBy(F.desc("count"), F.asc("name"))
     return (counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= size)
             .select("qid", "name", "count"))
+
+
+def completions(docs: DataFrame, fields: Sequence[str], size: int = 10, key: str = "id") -> DataFrame:
+    """``prefix, rank, name, films``: for every beginning of a name, the ``size`` names in most documents.
+
+    Names are all values of ``fields``, text or lists of text, in lower case
+    and with single spaces. Most names of a frequent beginning are dropped
+    before the shuffle, by the window limit that Spark applies in each task.
+    """
+    values = F.flatten(F.array(*[
+        F.col(f) if isinstance(docs.schema[f].dataType, T.ArrayType) else F.array(f) for f in fields]))
+    names = docs.select(key, F.explode(values).alias("name")).select(
+        key, F.trim(F.regexp_replace(F.lower("name"), r"(?U)\s+", " ")).alias("name")).where("name <> ''")
+    counted = names.distinct().groupBy("name").agg(F.count("*").alias("films"))
+    prefixes = counted.select("name", "films", F.explode(F.sequence(F.lit(1), F.char_length("name"))).alias("_n")).select(
+        F.substring("name", F.lit(1), F.col("_n")).alias("prefix"), "name", "films")
+    order = Window.partitionBy("prefix").orderBy(F.desc("films"), "name")
+    return prefixes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size).select(
+        "prefix", F.col("rank").cast("int").alias("rank"), "name", "films")

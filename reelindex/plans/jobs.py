@@ -110,6 +110,17 @@ def upsert_film_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_film_versions(target.read())
 
 
+def film_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which version of each film the catalogue held when, as a stored table; applying the feed again adds none."""
+    from ..operators.merge import version_history
+    from ..session import new_run_dir
+    c = open_catalog(spark, source_dir)
+    history = version_history(c.film_work(), c.table("film_work_changes"))
+    target = DocumentTarget(spark, new_run_dir(spark, "film-history"), history.schema, group_rows=True)
+    target.upsert(history)
+    return target.read()
+
+
 def merge_versions_schema():
     from ..operators.merge import VERSION_SCHEMA
     return VERSION_SCHEMA

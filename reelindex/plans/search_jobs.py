@@ -17,7 +17,7 @@ from ..operators import analysis as A
 from ..operators import documents as D
 from ..operators import search as S
 from ..operators.ranking import ordered_positions
-from ..session import shuffle_partitions
+from ..session import new_run_dir, shuffle_partitions
 from .catalogue import MovieIndex, open_catalog
 from .jobs import ALL_FIELDS_TEXT, DOCUMENTS_TEXT, FUZZY_TEXT, GENRE_NAME
 
@@ -284,6 +284,14 @@ def suggest_spelling(spark: SparkSession, source_dir: str) -> DataFrame:
         "word", "searches", "suggestion", "edits")
 
 
+def name_completions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored table that completes film titles and people's names while a user types."""
+    docs = MovieIndex(open_catalog(spark, source_dir)).docs()
+    path = new_run_dir(spark, "completions")
+    S.completions(docs, ("title", "director", "actors_names", "writers_names")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def facet_of_search_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per logged fuzzy search, its matching films per genre name (top 100)."""
     catalog = open_catalog(spark, source_dir)

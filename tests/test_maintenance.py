@@ -80,6 +80,33 @@ def test_earlier_documents_and_purge(spark):
         assert maintenance.purge_deleted(catalog, targets.movies).count() == 0
 
 
+def test_missed_changes_are_loaded_once(spark):
+    catalog, targets = open_catalog(spark, data_dir("sf0.001")), Targets(spark, tempfile.mkdtemp(prefix="missed-"))
+    targets.movies.upsert(maintenance.movies_as_of(spark, catalog.root))
+    before = {r["id"]: canonical(r) for r in targets.movies.read().collect()}
+    full = {r["id"]: canonical(r) for r in jobs.movies_full_load(spark, catalog.root).collect()}
+    missed = {r["id"]: canonical(r) for r in maintenance.sync_missed(catalog, targets.movies).collect()}
+    assert missed == {i: d for i, d in full.items() if d != before.get(i)} and missed
+    after = {r["id"]: canonical(r) for r in targets.movies.read().collect()}
+    assert after == before | full
+    assert maintenance.sync_missed(catalog, targets.movies).count() == 0
+
+
+def test_version_history_follows_the_feed(spark):
+    catalog = open_catalog(spark, data_dir("sf0.001"))
+    versions = {r["id"]: [(r["title"], r["description"], r["rating"], r["modified"], None)] for r in catalog.film_work().collect()}
+    edits = {r["change_seq"]: r for r in catalog.table("film_work_changes").collect()}
+    for _, r in sorted(edits.items()):
+        own = versions.setdefault(r["id"], []) if r["modified"] is not None else None
+        if own is not None and (not own or own[-1][3] is None or own[-1][3] <= r["modified"]):
+            own.append((r["title"], r["description"], r["rating"], r["modified"], r["arrived_at"]))
+    expected = {(i, n + 1, *v, own[n + 1][4] if n + 1 < len(own) else None) for i, own in versions.items() for n, v in enumerate(own)}
+    found = jobs.film_version_history(spark, catalog.root)
+    assert {tuple(r) for r in found.collect()} == expected and max(r[1] for r in expected) > 1
+    now = found.where("valid_to is null").select("id", "title", "description", "rating", "modified")
+    assert spark_rows(now) == spark_rows(jobs.upsert_film_changes(spark, catalog.root))
+
+
 def test_people_of_changed_films_are_refreshed(spark):
     root = data_dir("sf0.001")
     catalog, targets = open_catalog(spark, root), Targets(spark, tempfile.mkdtemp(prefix="people-"))

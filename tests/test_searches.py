@@ -142,6 +142,20 @@ def test_all_fields_search(spark, root, films, rows):
         assert found == all_fields(films, rows, text), text
 
 
+def test_completions(spark, root, rows):
+    films, best = defaultdict(set), defaultdict(list)
+    for d in rows:
+        for name in [d["title"], *d["director"], *d["actors_names"], *d["writers_names"]]:
+            if name and name.split():
+                films[" ".join(name.lower().split())].add(d["id"])
+    for name, own in films.items():
+        for n in range(1, len(name) + 1):
+            best[name[:n]].append((-len(own), name))
+    expected = {(p, rank, name, -n) for p, own in best.items() for rank, (n, name) in enumerate(sorted(own)[:10], 1)}
+    found = [tuple(r) for r in search_jobs.name_completions(spark, root).collect()]
+    assert set(found) == expected and len(found) == len(expected)
+
+
 def test_replayed_log(spark, root, films, people, rows):
     log = open_catalog(spark, root).table("search_log").collect()
     scores = {t: films.scores(t, FUZZY_FIELDS) for t in {r["query_text"] for r in log if r["kind"] == "fuzzy"} if t is not None}
