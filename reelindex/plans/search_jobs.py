@@ -292,6 +292,15 @@ def name_completions(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def related_films(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored table of the ten films most closely related to each film through their people."""
+    from ..operators.related import related_films as related
+    c = open_catalog(spark, source_dir)
+    path = new_run_dir(spark, "related-films")
+    related(c.film_work(), c.person_film_work(), c.person()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def facet_of_search_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per logged fuzzy search, its matching films per genre name (top 100)."""
     catalog = open_catalog(spark, source_dir)
