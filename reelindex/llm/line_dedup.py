@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from .common import bind, components, dropped, staged
 
 SHINGLE = 5  # so that one other character leaves lines of 49 characters or more alike
-BANDS = 7
-ROWS = 3
+# Long lines of one language share many shingles, so a band needs five equal hashes to tell them apart. Of two
+# lines with a similarity of 0.8, 99.4 % share one of thirteen such bands, of more similar ones nearly all.
+BANDS = 13
+ROWS = 5
 CROWD = 1000  # lines of a band that are all compared with each other
 
 
