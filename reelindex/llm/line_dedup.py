@@ -90,35 +90,38 @@ def similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
         F.col("shared") >= similarity * (F.size("x") + F.size("y") - F.col("shared"))).select("a", "b")
 
 
-def with_hubs(members: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """``members`` (``key, id, copies``) of each key that several share, with their number ``n``.
+def sharing(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines that share a key of ``members`` (``key, at, id, copies``), one row each.
 
-    ``hub`` is the most copied one, ``near_hub`` tells whether it may be
-    similar. The ``sketch`` of ``lines`` is added to the members left, so that
-    the search for shared keys moves no more than keys and ids.
+    ``shared`` lists the keys that another line has too: ``key, at``, the number ``n``
+    of lines and the most copied of them as ``hub``. ``sketch`` comes from ``lines``.
+    Keys of one line alone, which most are, move with nothing but their count.
     """
+    often = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    met = staged(members.join(often, "key"), "members")
     most_copied = F.shiftleft("copies", 20) + F.pmod("id", F.lit(1 << 20))
-    hubs = members.groupBy("key").agg(
-        F.max_by("id", most_copied).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    sketches = lines.select("id", "sketch")
-    return members.join(hubs, "key").join(sketches, "id").join(
-        sketches.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub").withColumn(
-        "near_hub", may_be_similar("sketch", "hub_sketch", similarity)).drop("hub_sketch")
-
-
-def pairs_with_hubs(members: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of a line and its hub that may be similar."""
-    return members.where("id <> hub and near_hub").select(
-        F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-
-
-def with_parts(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` but hubs, with their component as ``part``, of each key where these are in several components."""
-    parts = members.where("id <> hub and n > 2").join(
-        components(links), F.col("id") == F.col("node"), "left").withColumn(
-        "part", F.coalesce("component", "id")).drop("node", "component")
+    hubs = met.groupBy("key").agg(F.max_by("id", most_copied).alias("hub"))
+    found = staged(met.join(hubs, "key").groupBy("id", "copies").agg(
+        F.collect_list(F.struct("key", "at", "n", "hub")).alias("shared")).join(lines.select("id", "sketch"), "id"), "sharing")
+    dropped(met)
+    return found
+
+
+def pairs_with_hubs(found: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a, b`` of a line and a hub of its keys that may be similar."""
+    pairs = found.select("id", "sketch", F.explode(F.array_distinct("shared.hub")).alias("hub")).where("id <> hub")
+    hubs = found.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch"))
+    return pairs.join(hubs, "hub").where(may_be_similar("sketch", "hub_sketch", similarity)).select(
+        F.col("id").alias("a"), F.col("hub").alias("b"))
+
+
+def with_parts(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``key, at, n, id, copies, part, sketch`` of the lines but hubs whose key is in several components, the ``part``s."""
+    parts = found.join(components(links), F.col("id") == F.col("node"), "left").select(
+        "id", "copies", F.coalesce("component", "id").alias("part"), F.explode("shared").alias("by")).where(
+        "id <> by.hub and by.n > 2").select("by.key", "by.at", "by.n", "id", "copies", "part")
     apart = parts.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    return parts.join(apart.select("key"), "key", "left_semi")
+    return parts.join(apart.select("key"), "key", "left_semi").join(found.select("id", "sketch"), "id")
 
 
 def pairs_apart(parts: DataFrame, similarity: float, condition: str = "true") -> DataFrame:
@@ -129,7 +132,7 @@ def pairs_apart(parts: DataFrame, similarity: float, condition: str = "true") ->
 
 
 def rare_shingles(lines: DataFrame, similarity: float) -> DataFrame:
-    """The rarest shingles of ``lines`` (``id, line``) as ``id, key, at, size``; any two similar lines share one.
+    """The rarest shingles of ``lines`` (``id, line``) as ``id, key, at``; any two similar lines share one.
 
     The ``size`` shingles of a line stand in order of how many lines have them,
     ``at`` counts from 0. A similar line has at least ``similarity * size`` of
@@ -143,7 +146,7 @@ def rare_shingles(lines: DataFrame, similarity: float) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("lines", "key"))).alias("keys"))
     return ordered.select("id", "size", F.size("keys").alias("n_shared"), F.posexplode("keys.key").alias("at", "key")).select(
         "id", "key", (F.col("size") - F.col("n_shared") + F.col("at")).alias("at"), "size").where(
-        F.col("at") <= (1 - similarity) * F.col("size") + 1e-6)
+        F.col("at") <= (1 - similarity) * F.col("size") + 1e-6).drop("size")
 
 
 def line_components(lines: DataFrame, texts: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -157,21 +160,20 @@ def line_components(lines: DataFrame, texts: DataFrame, similarity: float = 0.8)
     Those of bands over ``CROWD`` lines are first split by their rare shingles,
     of which similar lines always share one, and joined by hubs once more.
     """
-    members = staged(with_hubs(lines.select(
-        "id", "copies", F.explode("keys").alias("key")), lines, similarity), "members")
-    texts = staged(texts.dropDuplicates(["id"]).join(members.select("id").distinct(), "id", "left_semi"), "candidates")
-    links = staged(similar(pairs_with_hubs(members), texts, similarity), "similar")
+    found = sharing(lines.select("id", "copies", F.lit(0).alias("at"), F.explode("keys").alias("key")), lines)
+    texts = staged(texts.dropDuplicates(["id"]).join(found.select("id"), "id", "left_semi"), "candidates")
+    links = staged(similar(pairs_with_hubs(found, similarity), texts, similarity), "similar")
 
-    parts = staged(with_parts(members, links), "parts")
-    dropped(members)
+    parts = staged(with_parts(found, links), "parts")
+    dropped(found)
     links = links.unionByName(staged(similar(
         pairs_apart(parts.where(F.col("n") <= CROWD), similarity), texts, similarity), "similar"))
     crowd = parts.where(F.col("n") > CROWD).select("id", "copies").distinct()
-    split = rare_shingles(texts.join(crowd, "id", "left_semi"), similarity).join(crowd, "id")
-    split = staged(with_hubs(split, lines, similarity), "members")
-    links = links.unionByName(staged(similar(pairs_with_hubs(split), texts, similarity), "similar"))
+    split = sharing(rare_shingles(texts.join(crowd, "id", "left_semi"), similarity).join(crowd, "id"), lines)
+    links = links.unionByName(staged(similar(pairs_with_hubs(split, similarity), texts, similarity), "similar"))
     # What follows the first shared shingle must suffice for the similarity.
-    enough = f"least(x.size - x.at, y.size - y.at) + 1e-6 >= {similarity / (1 + similarity)!r}D * (x.size + y.size)"
+    enough = ("least(x.sketch.size - x.at, y.sketch.size - y.at) + 1e-6 >= "
+              f"{similarity / (1 + similarity)!r}D * (x.sketch.size + y.sketch.size)")
     rest = pairs_apart(staged(with_parts(split, links), "parts"), similarity, enough)
     return components(links.unionByName(similar(rest, texts, similarity)))
 
@@ -205,13 +207,15 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with the text of each row cut to the lines that stay, and ``removed``.
 
     ``removed`` lists each line taken out as ``line_no`` and the ``doc_id`` and line number ``kept`` for it.
+    A column ``removed`` of ``docs`` gives way to it.
     """
-    gone = repeated_lines(docs, similarity).groupBy(F.col("doc").alias("_gone_from")).agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "kept"))).alias("_removed"))
-    none = F.array().cast(gone.schema["_removed"].dataType)
-    rest = bind(F.col("_removed.line_no"), lambda numbers: F.array_join(F.filter(
-        F.split("text", "\n"), lambda line, i: ~F.array_contains(numbers, i)), "\n"))
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    return (docs.withColumn("_doc", key).join(gone, F.col("_doc") == F.col("_gone_from"), "left")
-            .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(rest))
-            .select(*docs.columns, F.coalesce("_removed", none).alias("removed")))
+    gone = repeated_lines(docs, similarity).groupBy(F.col("doc").alias("gone_from")).agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "kept"))).alias("removed"))
+    none = F.array().cast(gone.schema["removed"].dataType)
+    rest = bind(F.split("row.text", "\n"), lambda lines: F.array_join(F.transform(F.array_except(
+        F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed.line_no")), lambda i: F.get(lines, i)), "\n"))
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("place"))
+    cut = rows.join(gone, F.col("place") == F.col("gone_from"), "left").select(
+        "row", F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(rest).alias("cut"),
+        F.coalesce("removed", none).alias("removed"))
+    return cut.select(*[F.col("cut" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns if c != "removed"], "removed")
