@@ -3,7 +3,7 @@
 Fixed expressions find e-mail addresses, IP addresses, payment cards and phone
 numbers. These, and values that follow cue words such as ``password``, seed a
 graph of lexical patterns (the form of a value, the form with the word before
-it) and the values that show them. Scores pass between patterns and values for
+it, a label before it alone) and the values that show them. Scores pass between patterns and values for
 a few turns, and patterns with high confidence mark further values, which no
 fixed expression describes.
 
@@ -23,33 +23,52 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-# A word of six characters or more that holds a digit.
-CANDIDATE = r"(?<!\S)(?=\S*[0-9])\S{6,}+"
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 CUES = ("password", "passwd", "token", "secret", "api_key", "apikey")
+# What a cue word announces, as in "password: x" or "token = x".
+LABEL = rf"""(?i:{'|'.join(CUES)})["']?\s{{0,2}}[:=]\s{{0,2}}"""
+# After a label any group of digits or word, elsewhere a group of digits or a word of six characters or more with a
+# digit. The first look back passes over all places but starts of words cheaply.
+CANDIDATE = (rf"(?<=[:=\s])(?<={LABEL})(?:[0-9]++(?:[ -][0-9]++)++|(?![:=])\S*\w\S*+)"
+             r"|(?<!\S)(?:[0-9]{2,}+(?:[ -][0-9]{2,}+)++|(?=\S*[0-9])\S{6,}+)")
+BLOCK = 200
 KINDS = ("email", "ip", "card", "phone", "identifier")
-SPANS = "array<struct<start:int,end:int,value:string>>"
+SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
 def spans(text: Column, pattern: str, hint: str) -> Column:
-    """``start, end, value`` of every match; texts without a match for ``hint`` are passed over.
+    """``start, end, value, before`` of every match; texts without a match for ``hint`` are passed over.
 
-    The lengths of the matches and of the pieces between them give the positions.
+    ``before`` is what precedes the match, in lower case, up to 30 characters and no further
+    back than the match before it. The lengths of the matches and of the pieces between them give the positions, within
+    blocks of matches first, so that the time for a text grows with its length alone.
     """
     none = F.array().cast(SPANS)
 
-    def placed(found: Column) -> Column:
-        pieces = F.split(text, pattern)
-        start = F.struct(F.lit(0).alias("at"), none.alias("out"))
-
+    def within(block: Column) -> Column:
+        """``end`` of the block and its spans ``out``, counted from its start."""
         def step(state: Column, x: Column) -> Column:
-            begin = state["at"] + F.length(x["piece"])
+            begin = state["end"] + F.length(x["piece"])
             end = begin + F.length(x["value"])
-            return F.struct(end.alias("at"), F.concat(state["out"], F.array(F.struct(
-                begin.alias("start"), end.alias("end"), x["value"].alias("value")))).alias("out"))
+            return F.struct(end.alias("end"), F.concat(state["out"], F.array(F.struct(
+                begin.alias("start"), end.alias("end"), x["value"].alias("value"), F.lower(F.substring(
+                    F.concat(x["last"], x["piece"]), -30, 30)).alias("before")))).alias("out"))
+
+        return F.aggregate(block, F.struct(F.lit(0).alias("end"), none.alias("out")), step)
 
-        return F.aggregate(F.arrays_zip(F.slice(pieces, 1, F.size(found)).alias("piece"), found.alias("value")),
-                           start, step, lambda s: s["out"])
+    def joined(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda state, b: F.concat(
+            state, F.array(F.element_at(state, -1) + b["end"])))
+        return bind(starts, lambda at: F.flatten(F.transform(blocks, lambda b, i: F.transform(b["out"], lambda s: F.struct(
+            (s["start"] + F.get(at, i)).alias("start"), (s["end"] + F.get(at, i)).alias("end"), s["value"].alias("value"),
+            s["before"].alias("before"))))))
+
+    def placed(found: Column) -> Column:
+        n = F.size(found)
+        both = F.arrays_zip(F.slice(F.split(text, pattern), 1, n).alias("piece"), found.alias("value"),
+                            F.slice(F.concat(F.array(F.lit("")), found), 1, n).alias("last"))
+        return bind(both, lambda pairs: bind(F.transform(
+            F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK)), lambda i: within(F.slice(pairs, i, BLOCK))), joined))
 
     return F.when(text.rlike(hint), bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(
         F.size(found) > 0, placed(found)).otherwise(none))).otherwise(none)
@@ -83,10 +102,8 @@ def fixed_spans(text: Column) -> dict[str, Column]:
 
 
 def candidates(text: Column) -> Column:
-    """``start, end, value, before`` of the words that could be identifiers; ``before`` is what precedes them."""
-    return F.transform(spans(text, CANDIDATE, "[0-9]"), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-        F.lower(F.substring(text, F.greatest(s["start"] - 30, F.lit(0)) + 1, F.least(s["start"], F.lit(30)))).alias("before")))
+    """The spans of the words and groups of digits that could be identifiers."""
+    return spans(text, CANDIDATE, f"[0-9]|{LABEL}")
 
 
 def discover(found: DataFrame, turns: int = 3, confidence: float = 0.9, support: int = 5) -> DataFrame:
@@ -109,9 +126,12 @@ def discover(found: DataFrame, turns: int = 3, confidence: float = 0.9, support:
     mixed = F.when(form.rlike("^[a9]+$") & form.contains("a"), F.lit("hex or word")).when(
         form.rlike("^[A9]+$") & form.contains("A"), F.lit("capitals")).otherwise(form)
     form = F.concat_ws("/", mixed, F.length(core).cast("string"))
+    # A word such as "account:" tells what follows whatever its form.
+    label = F.when(F.col("left").rlike("[:=#]$"), F.array(F.xxhash64(F.lit("after"), F.col("left")))).otherwise(
+        F.array().cast("array<bigint>"))
     each = staged(each.select("row", "start", "end", "known", F.xxhash64("value").alias("id"),
-                              (F.col("known") | F.col("cued")).alias("seed"), F.array(
-                                  F.xxhash64(form), F.xxhash64(form, F.col("left"))).alias("patterns")), "candidates")
+                              (F.col("known") | F.col("cued")).alias("seed"), F.concat(F.array(
+                                  F.xxhash64(form), F.xxhash64(form, F.col("left"))), label).alias("patterns")), "candidates")
 
     # A value has the patterns of all places where it stands.
     edges = staged(each.select("id", F.explode("patterns").alias("pattern")).distinct(), "edges")

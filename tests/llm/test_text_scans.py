@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from reelindex.llm import license_classifier as lc
 from reelindex.llm import personal_data as pd_
@@ -50,6 +51,30 @@ def test_fixed_spans_equal_plain_expressions(spark):
         assert [tuple(s) for s in rows[i] if s["kind"] < 4] == plain_spans(text), repr(text)[:120]
 
 
+def test_words_and_groups_of_digits_after_a_cue(spark):
+    # These secrets are made up for the test.
+    texts = ["my password: Sommernacht and more", "token: 4821", "secret: 123 45 6789 then", "API_KEY = 'abc'",
+             "the password was lost, a token of 12 words", "no secret here: nothing", None, ""]
+    rows = pd_.mask(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [
+        "my password: <IDENTIFIER> and more", "token: <IDENTIFIER>", "secret: <IDENTIFIER> then", "API_KEY = <IDENTIFIER>",
+        *texts[4:]]
+
+
+def test_a_learned_label_tells_what_follows(spark):
+    # These account numbers are made up for the test.
+    texts = [f"password: {v} Account: {v}" for v in ("a1b2c3d4", "77 88 99", "zz-9-zz-9", "Q7Q7Q7Q", "55555x", "#9#9#9")]
+    rows = pd_.mask(documents(spark, [*texts, "Account: new/77-form", "Chapter: new/77-text"])).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows[-2:]] == ["Account: <IDENTIFIER>", "Chapter: new/77-text"]
+
+
+def test_one_text_of_very_many_numbers(spark):
+    text = " ".join(f"n{i:06d}" for i in range(100_000))
+    found = documents(spark, [text]).select(F.explode(pd_.candidates(F.col("text"))).alias("c")).select(
+        F.count("*"), F.sum((F.col("c.start") % 8 == 0).cast("int")), F.max("c.end")).first()
+    assert tuple(found) == (100_000, 100_000, len(text))
+
+
 def test_patterns_discover_values_without_cue(spark):
     rng = random.Random(2)
     key = lambda: "".join(rng.choices("0123456789abcdef", k=29)) + "7"
