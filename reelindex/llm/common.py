@@ -7,7 +7,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import new_run_dir, remove_made, ship_package
+from ..session import dropped, staged
 
 
 def words(text: Column) -> Column:
@@ -20,27 +20,6 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
-
-    This cuts the lineage with files that outlive any executor, and lets
-    several later steps read only the columns they need.
-    """
-    spark = df.sparkSession
-    ship_package(spark)
-    path = new_run_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    table = spark.read.schema(df.schema).parquet(path)
-    table.staged_path = path
-    return table
-
-
-def dropped(*tables: DataFrame) -> None:
-    """Delete the files of ``staged`` tables that nothing reads any more."""
-    for table in tables:
-        remove_made(table.sparkSession, table.staged_path)
-
-
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` of every linked node; a component is its smallest node.
 
