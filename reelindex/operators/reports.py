@@ -102,7 +102,7 @@ def distinct_estimate(df: DataFrame, group_cols: Sequence[str], value_col: str,
     est = df.groupBy(*group_cols).agg(F.approx_count_distinct(value_col, rsd).alias("_est"))
     margin = int(exact_below * 1.25) + 10
     small = est.where(F.col("_est") <= margin).select(*group_cols)
-    exact = (df.join(small, list(group_cols), "left_semi")
+    exact = (df.join(F.broadcast(small), list(group_cols), "left_semi")
              .select(*group_cols, value_col).distinct()
              .groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_exact")))
     return (est.join(exact, list(group_cols), "left")
