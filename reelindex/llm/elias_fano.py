@@ -78,22 +78,25 @@ class EliasFano:
         return high << np.uint64(self.low_bits) | self._low(i)
 
     def find(self, values: np.ndarray) -> np.ndarray:
-        """The position of each value, or -1; searched from the first number with its high bits."""
+        """The first position of each value, or -1, by binary search among the numbers with its high bits."""
         found = np.full(len(values), -1, dtype=np.int64)
         values = values.astype(np.uint64)
         high = (values >> np.uint64(self.low_bits)).astype(np.int64)
-        low = values & np.uint64((1 << self.low_bits) - 1)
-        open_ = np.flatnonzero(high < self.rank[0, -1] - 1)
-        at = np.where(high[open_] > 0, self._select(np.maximum(high[open_] - 1, 0), 0) + 1, 0)
+        inside = np.flatnonzero(high < self.rank[0, -1] - 1)
+        high, low = high[inside], values[inside] & np.uint64((1 << self.low_bits) - 1)
+        at = np.where(high > 0, self._select(np.maximum(high - 1, 0), 0) - high + 1, 0)
+        end = self._select(high, 0) - high
+        last = end.copy()
+        open_ = np.flatnonzero(at < end)
         while len(open_):
-            inside = (self.high[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
-            open_, at = open_[inside], at[inside]
-            i = at - high[open_]
-            here = self._low(i)
-            same = here == low[open_]
-            found[open_[same]] = i[same]
-            on = here < low[open_]
-            open_, at = open_[on], at[on] + 1
+            middle = (at[open_] + end[open_]) >> 1
+            before = self._low(middle) < low[open_]
+            at[open_[before]] = middle[before] + 1
+            end[open_[~before]] = middle[~before]
+            open_ = open_[at[open_] < end[open_]]
+        here = np.flatnonzero(at < last)
+        here = here[self._low(at[here]) == low[here]]
+        found[inside[here]] = at[here]
         return found
 
 

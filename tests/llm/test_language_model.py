@@ -28,6 +28,17 @@ def test_sequences_return_and_find_every_number():
     assert (EliasFano.encode(np.empty(0)).find(np.array([0, 5])) == -1).all()
 
 
+def test_search_among_many_numbers_with_the_same_high_bits(monkeypatch):
+    steps, low = [], EliasFano._low
+    monkeypatch.setattr(EliasFano, "_low", lambda self, i: steps.append(len(i)) or low(self, i))
+    # Most numbers lie close together, as with the words after a very frequent one.
+    values = np.concatenate([np.arange(0, 60_000, 3), [2**40]])
+    seq = EliasFano.encode(values)
+    assert (seq.find(values) == np.arange(len(values))).all() and (seq.find(values[:-1] + 1) == -1).all()
+    assert len(steps) < 50
+    assert (EliasFano.encode(np.array([4, 4, 4, 9])).find(np.array([4, 9, 5])) == [0, 3, -1]).all()
+
+
 def test_scores_equal_plain_counts(spark):
     rng = random.Random(2)
     train = [sentence(rng, 50) for _ in range(60)] + odd_texts(rng)
