@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reelindex.functions.porter import porter_stem
 from reelindex.functions.snowball_russian import russian_stem
-from reelindex.functions.text import ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS, osa_distance
+from reelindex.functions.text import ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS, analysed_lists, osa_distance
 from reelindex.operators.analysis import token_array
 from reelindex.operators import analysis as A
 
@@ -81,3 +84,16 @@ def test_long_run_of_dotted_parts(spark):
     text = ".".join(["ab"] * 50_000)
     tokens = spark.createDataFrame([(text,), ("a..b 'c' d'e f. ’g",)], "t string").select(token_array(F.col("t")).alias("x"))
     assert [r["x"] for r in tokens.collect()] == [[text], ["a", "b", "c", "d'e", "f", "g"]]
+
+
+def test_terms_of_long_documents_take_little_memory():
+    words = [f"word{i} The running" for i in range(500)]
+    lists = pa.array([None, [], ["the"], *[" ".join(words).lower().split()] * 400])
+    tracemalloc.start()
+    found = analysed_lists(lists)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist()[:3] == [None, [], []]
+    assert found[3].as_py() == found[402].as_py() == [t for i in range(500) for t in (f"word{i}", "run")]
+    assert peak < 16_000_000  # 600,000 tokens would take over 30 MB as Python strings
+    assert analysed_lists(lists.slice(2, 2)).to_pylist() == found.to_pylist()[2:4]
