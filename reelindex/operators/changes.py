@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.columns import packed_id, unpacked_id
 from .ranking import ordered_positions, top_positions
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -80,14 +81,16 @@ def films_of_people(films: DataFrame, credits: DataFrame, people: DataFrame) ->
     ``films`` and ``people`` are already filtered. Both are semi-join filters
     of the credit table: a film keeps its whole cast.
     """
-    person_keys = people.select(F.col("id").alias("person_id"))
-    film_keys = films.select(F.col("id").alias("film_work_id"))
+    # All credits are shuffled by person, so with ids in few bytes.
+    person_keys = people.where("id is not null").select(packed_id(F.col("id")).alias("person"))
+    film_keys = films.where("id is not null").select(packed_id(F.col("id")).alias("film"))
     return (
-        credits.select("film_work_id", "person_id")
-        .join(person_keys, "person_id", "left_semi")
-        .join(film_keys, "film_work_id", "left_semi")
-        .select(F.col("film_work_id").alias("film_id"), "person_id")
+        credits.where("film_work_id is not null and person_id is not null")
+        .select(packed_id(F.col("film_work_id")).alias("film"), packed_id(F.col("person_id")).alias("person"))
+        .join(person_keys, "person", "left_semi")
+        .join(film_keys, "film", "left_semi")
         .dropDuplicates()
+        .select(unpacked_id(F.col("film")).alias("film_id"), unpacked_id(F.col("person")).alias("person_id"))
     )
 
 
